@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,12 @@ from rowsmith.operators import history as H
 from rowsmith.operators import quality as V
 from rowsmith.operators import reports as R
 from rowsmith.operators.ordering import with_row_order as _with_row_order
+from rowsmith.plans import refresh
 from rowsmith.plans.employees import clean_employees as _clean_employees
+from rowsmith.sources import export_lines as X
+from rowsmith.sources import tables as T
 from rowsmith.sources.staged import read_master, read_staged, staged_records
+from rowsmith.workdir import job_dir
 
 # Reporting day for tenure: the last day of the export period the tables cover.
 AS_OF = dt.date(2026, 12, 31)
@@ -205,7 +210,7 @@ def add_salary_band(spark, data_dir):
 
 
 def preview_rows(spark, data_dir):
-    return master(spark, data_dir).limit(10)
+    return T.preview(master(spark, data_dir), 10)
 
 
 # --- reports -----------------------------------------------------------------------------------------
@@ -278,3 +283,39 @@ def employee_history_changes(spark, data_dir):
 
 def master_diff(spark, data_dir):
     return H.master_diff(clean(spark, data_dir), master(spark, data_dir))
+
+
+# --- landed files, loads and the end-to-end refresh ----------------------------------------------
+
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "export_lines"))
+
+
+def parse_export_files(spark, data_dir):
+    """Stage the landed files: writes staged rows and the quarantine, returns the staged rows."""
+    out = job_dir(spark, "parse_export_files", os.path.abspath(data_dir))
+    X.export_records(export_lines(spark, data_dir)).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return X.staged_part(spark.read.parquet(out))
+
+
+def quarantine_bad_lines(spark, data_dir):
+    return X.quarantine_bad_lines(export_lines(spark, data_dir))
+
+
+def read_strict_csv(spark, data_dir):
+    return X.read_strict_csv(export_lines(spark, data_dir))
+
+
+def load_employees(spark, data_dir):
+    target = posixpath.join(job_dir(spark, "load_employees", os.path.abspath(data_dir)), "employees")
+    return T.load_employees(clean(spark, data_dir), target)
+
+
+def upsert_into_master(spark, data_dir):
+    root = posixpath.join(job_dir(spark, "upsert_into_master", os.path.abspath(data_dir)), "employees")
+    return T.upsert_into_master(clean(spark, data_dir), root, initial=table_path(data_dir, "staff_master"))
+
+
+def refresh_reports(spark, data_dir):
+    out = job_dir(spark, "refresh_reports", os.path.abspath(data_dir))
+    return refresh.refresh_reports(export_lines(spark, data_dir), out, AS_OF)

@@ -134,13 +134,30 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
             .select("source_file", "line_no", F.col("text").alias("raw_text"), "reason"))
 
 
-def split_export_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs from one classification: (staged rows, quarantined records)."""
+def export_records(lines: DataFrame) -> DataFrame:
+    """Every record once, with ``outcome`` 'staged' or 'quarantine', staged columns, raw text and reason.
+
+    Writing this one frame partitioned by ``outcome`` produces both the staged table
+    and the quarantine in a single pass over the lines.
+    """
     classified = classify_records(lines)
-    good = _staged_columns(classified.where(F.col("reason").isNull()))
-    bad = classified.where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", F.col("text").alias("raw_text"), "reason")
-    return good, bad
+    outcome = F.when(F.col("reason").isNull(), "staged").otherwise("quarantine")
+    cols = []
+    for i, f in enumerate(schemas.STAGING_SCHEMA.fields):
+        value = F.when(F.col("reason").isNull(), F.get(F.col("_fields"), i))
+        cols.append((value.try_cast("int") if f.name == "age" else value).alias(f.name, metadata=f.metadata))
+    return classified.select("source_file", "line_no", *cols, F.col("text").alias("raw_text"), "reason",
+                             outcome.alias("outcome"))
+
+
+def staged_part(records: DataFrame) -> DataFrame:
+    """The staged rows of ``export_records`` output."""
+    return records.where(F.col("outcome") == "staged").select("source_file", "line_no", *schemas.RECORD_COLUMNS)
+
+
+def quarantine_part(records: DataFrame) -> DataFrame:
+    """The quarantined records of ``export_records`` output."""
+    return records.where(F.col("outcome") == "quarantine").select("source_file", "line_no", "raw_text", "reason")
 
 
 def read_strict_csv(lines: DataFrame) -> DataFrame:
