@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from rowsmith import schemas
 from rowsmith.operators import cleaning as C
+from rowsmith.operators import clusters as K
 from rowsmith.operators import features as D
 from rowsmith.operators import history as H
+from rowsmith.operators import model as M
 from rowsmith.operators import quality as V
 from rowsmith.operators import reports as R
 from rowsmith.operators.ordering import with_row_order as _with_row_order
@@ -27,6 +29,7 @@ from rowsmith.plans.employees import clean_employees as _clean_employees
 from rowsmith.sources import export_lines as X
 from rowsmith.sources import tables as T
 from rowsmith.sources.staged import read_master, read_staged, staged_records
+from rowsmith.streaming import jobs as S
 from rowsmith.workdir import job_dir
 
 # Reporting day for tenure: the last day of the export period the tables cover.
@@ -319,3 +322,45 @@ def upsert_into_master(spark, data_dir):
 def refresh_reports(spark, data_dir):
     out = job_dir(spark, "refresh_reports", os.path.abspath(data_dir))
     return refresh.refresh_reports(export_lines(spark, data_dir), out, AS_OF)
+
+
+def person_clusters(spark, data_dir):
+    return K.person_clusters(staged(spark, data_dir))
+
+
+def salary_imputation_model(spark, data_dir):
+    rows = staged(spark, data_dir).select(*schemas.POSITION_COLUMNS, *schemas.RECORD_COLUMNS)
+    return M.salary_imputation_model(C.extract_digits(rows))
+
+
+# --- streams -----------------------------------------------------------------------------------------------
+
+EXPORT_LINES_SCHEMA = "source_file string, line_no bigint, raw_line binary, received_at timestamp"
+
+
+def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    root = job_dir(spark, name, os.path.abspath(data_dir))
+    return posixpath.join(root, "out"), posixpath.join(root, "checkpoint")
+
+
+def _staged_stream(spark, data_dir):
+    return S.read_staged_stream(spark, data_dir, glob="staff_export.parquet")
+
+
+def streaming_first_seen(spark, data_dir):
+    return S.first_seen(_staged_stream(spark, data_dir), *_stream_dirs(spark, "streaming_first_seen", data_dir))
+
+
+def streaming_monthly_hires(spark, data_dir):
+    return S.monthly_new_hires(_staged_stream(spark, data_dir),
+                               *_stream_dirs(spark, "streaming_monthly_hires", data_dir))
+
+
+def streaming_quality_counts(spark, data_dir):
+    return S.quality_counts(_staged_stream(spark, data_dir), *_stream_dirs(spark, "streaming_quality_counts", data_dir))
+
+
+def incremental_export_load(spark, data_dir):
+    lines = (spark.readStream.schema(EXPORT_LINES_SCHEMA).option("pathGlobFilter", "export_lines.parquet")
+             .parquet(data_dir))
+    return S.incremental_export_load(lines, *_stream_dirs(spark, "incremental_export_load", data_dir))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rowsmith import schemas
 from rowsmith.operators.ordering import rank_rows
+from rowsmith.operators.sizing import broadcast_if_small
 
 FIELD_COUNT = len(schemas.RECORD_COLUMNS)
 # A comma is a separator when an even number of quotes follows it to the end of the record.
@@ -50,7 +51,7 @@ def _spans(decoded: DataFrame) -> DataFrame:
     ranked = rank_rows(odd, ["source_file", "line_no"], "_r")
     # One row per file with odd lines; broadcast when a count shows it is small, so
     # the odd lines of one large file are not gathered on one task by a shuffle join.
-    first = _sized_broadcast(ranked.groupBy("source_file").agg(F.min("_r").alias("_r0")), HEADER_BROADCAST_ROWS)
+    first = broadcast_if_small(ranked.groupBy("source_file").agg(F.min("_r").alias("_r0")), HEADER_BROADCAST_ROWS)
     indexed = ranked.join(first, "source_file").withColumn("_k", F.col("_r") - F.col("_r0"))
     openers = indexed.where(F.col("_k") % 2 == 0).select("source_file", F.col("line_no").alias("start"), "_r")
     # A closer pairs with the opener just before it in the global rank, always of the same file.
@@ -90,15 +91,10 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, field)
 
 
-def _sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the join to shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def classify_records(lines: DataFrame) -> DataFrame:
     """Every record after line 1 with its fields and, for bad ones, the first reason that applies."""
     decoded = decode_lines(lines)
-    headers = _sized_broadcast(
+    headers = broadcast_if_small(
         decoded.where(F.col("line_no") == 1).select("source_file", F.col("text").alias("_header")),
         HEADER_BROADCAST_ROWS)
     records = assemble_records(decoded.where(F.col("line_no") > 1))
