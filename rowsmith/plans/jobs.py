@@ -25,6 +25,7 @@ from rowsmith.operators import quality as V
 from rowsmith.operators import reports as R
 from rowsmith.operators.ordering import with_row_order as _with_row_order
 from rowsmith.plans import refresh
+from rowsmith.plans.employees import CLEAN_EMPLOYEES_SQL
 from rowsmith.plans.employees import clean_employees as _clean_employees
 from rowsmith.sources import export_lines as X
 from rowsmith.sources import tables as T
@@ -364,3 +365,271 @@ def incremental_export_load(spark, data_dir):
     lines = (spark.readStream.schema(EXPORT_LINES_SCHEMA).option("pathGlobFilter", "export_lines.parquet")
              .parquet(data_dir))
     return S.incremental_export_load(lines, *_stream_dirs(spark, "incremental_export_load", data_dir))
+
+
+# --- DuckDB statements of the results, over views named after the tables, used by tests ---------------
+
+_REC = ", ".join(schemas.RECORD_COLUMNS)
+_NULLS = ", ".join(f"CAST(count_if({c} IS NULL) AS BIGINT) AS {c}_nulls" for c in schemas.RECORD_COLUMNS)
+_DIGITS = "CAST(regexp_replace({c}, '[^0-9]', '', 'g') AS INTEGER)"
+
+NULL_PROFILE_SQL = f"SELECT {_NULLS} FROM staff_export"
+
+NULL_PROFILE_BY_FILE_SQL = f"SELECT source_file, CAST(count(*) AS BIGINT) AS rows, {_NULLS} FROM staff_export GROUP BY source_file"
+
+DUPLICATE_KEYS_SQL = ("SELECT employee_id, CAST(count(*) AS BIGINT) AS count FROM staff_export "
+                      "GROUP BY employee_id HAVING count(*) > 1")
+
+AGE_OUTLIERS_SQL = "SELECT * FROM staff_export WHERE age < 18 OR age > 65"
+
+SALARY_OUTLIERS_SQL = f"""
+SELECT source_file, line_no, employee_id, full_name, job_title, department, business_unit, gender, ethnicity, age,
+       hire_date, {_DIGITS.format(c="annual_salary")} AS annual_salary, {_DIGITS.format(c="bonus_percent")} AS bonus_percent,
+       country, city, exit_date
+FROM staff_export
+WHERE {_DIGITS.format(c="annual_salary")} < 20000 OR {_DIGITS.format(c="annual_salary")} > 200000
+"""
+
+INVALID_DATE_FORMATS_SQL = """
+SELECT employee_id, full_name, hire_date, exit_date FROM staff_export
+WHERE (hire_date IS NOT NULL AND NOT regexp_full_match(hire_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}'))
+   OR (exit_date IS NOT NULL AND NOT regexp_full_match(exit_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}'))
+"""
+
+BAD_ID_SUFFIXES_SQL = """
+SELECT employee_id, CAST(count(*) AS BIGINT) AS rows FROM staff_export
+WHERE employee_id IS NOT NULL AND NOT regexp_full_match(substr(employee_id, 2), '[0-9]+')
+GROUP BY employee_id
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT source_file, line_no, CAST(count(*) AS BIGINT) AS copies FROM staff_export
+GROUP BY ALL HAVING count(*) > 1
+""".replace("GROUP BY ALL", "GROUP BY source_file, line_no, " + _REC + ", exported_at, received_at")
+
+LATE_FILES_SQL = """
+SELECT source_file, min(exported_at) AS exported_at, min(received_at) AS received_at,
+       CAST(floor((epoch_us(min(received_at)) - epoch_us(min(exported_at))) / 1000000) AS BIGINT) AS delay_seconds,
+       CAST(count(*) AS BIGINT) AS rows
+FROM staff_export GROUP BY source_file
+HAVING epoch_us(min(received_at)) - epoch_us(min(exported_at)) > 604800000000
+"""
+
+FILL_DEFAULTS_SQL = f"""
+SELECT employee_id, coalesce(full_name, 'Unknown') AS full_name,
+       coalesce(job_title, 'Not Specified') AS job_title, coalesce(department, 'Not Specified') AS department,
+       coalesce(business_unit, 'Not Specified') AS business_unit, coalesce(gender, 'Not Specified') AS gender,
+       coalesce(ethnicity, 'Not Specified') AS ethnicity, age, hire_date, annual_salary, bonus_percent,
+       coalesce(country, 'Not Specified') AS country, coalesce(city, 'Not Specified') AS city, exit_date
+FROM staff_export
+"""
+
+_DIGITS_ROWS = f"""
+SELECT employee_id, full_name, job_title, department, business_unit, gender, ethnicity, age, hire_date,
+       {_DIGITS.format(c="annual_salary")} AS annual_salary, {_DIGITS.format(c="bonus_percent")} AS bonus_percent,
+       country, city, exit_date
+FROM staff_export
+"""
+
+EXTRACT_DIGITS_SQL = _DIGITS_ROWS
+
+_MED = "CAST(round_even(quantile_cont(CAST({c} AS DOUBLE), 0.5), 0) AS INTEGER)"
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH d AS ({_DIGITS_ROWS}),
+m AS (SELECT {_MED.format(c="age")} AS a, {_MED.format(c="annual_salary")} AS s, {_MED.format(c="bonus_percent")} AS b FROM d)
+SELECT d.* REPLACE (coalesce(age, a) AS age, coalesce(annual_salary, s) AS annual_salary,
+                    coalesce(bonus_percent, b) AS bonus_percent)
+FROM d, m
+"""
+
+REPLACE_OUTLIERS_SQL = f"""
+WITH d AS ({_DIGITS_ROWS}),
+m AS (SELECT {_MED.format(c="age")} AS a, {_MED.format(c="annual_salary")} AS s FROM d)
+SELECT d.* REPLACE (CASE WHEN age < 18 OR age > 65 THEN a ELSE age END AS age,
+                    CASE WHEN annual_salary < 20000 OR annual_salary > 200000 THEN s ELSE annual_salary END AS annual_salary)
+FROM d, m
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+SELECT {_REC} FROM staff_export WHERE employee_id IS NULL
+UNION ALL
+SELECT {_REC} FROM staff_export WHERE employee_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY source_file, line_no) = 1
+"""
+
+_ISO = "regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+
+NORMALIZE_DATE_TEXT_SQL = f"""
+SELECT staff_export.* EXCLUDE (source_file, line_no, exported_at, received_at) REPLACE (
+  CASE WHEN {_ISO.format(c="hire_date")} THEN strftime(CAST(hire_date AS DATE), '%m/%d/%Y') ELSE hire_date END AS hire_date,
+  CASE WHEN {_ISO.format(c="exit_date")} THEN strftime(CAST(exit_date AS DATE), '%m/%d/%Y') ELSE exit_date END AS exit_date)
+FROM staff_export
+"""
+
+_PARSE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(strptime({c}, '%Y-%m-%d') AS DATE) "
+          "WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN CAST(strptime({c}, '%m/%d/%Y') AS DATE) END")
+
+PARSE_DATES_SQL = f"""
+SELECT staff_export.* EXCLUDE (source_file, line_no, exported_at, received_at) REPLACE (
+  {_PARSE.format(c="hire_date")} AS hire_date, {_PARSE.format(c="exit_date")} AS exit_date)
+FROM staff_export
+"""
+
+IMPUTE_MEDIAN_DATE_SQL = f"""
+WITH p AS ({PARSE_DATES_SQL}),
+h AS (SELECT hire_date AS h FROM (SELECT hire_date, row_number() OVER (ORDER BY hire_date) - 1 AS i,
+                                          count(*) OVER () AS n FROM p WHERE hire_date IS NOT NULL) WHERE i = n // 2)
+SELECT p.* REPLACE (coalesce(hire_date, (SELECT h FROM h)) AS hire_date) FROM p
+"""
+
+IMPUTE_MEDIAN_DATE_TEXT_SQL = f"""
+WITH h AS (SELECT hire_date AS h FROM (SELECT hire_date, row_number() OVER (ORDER BY hire_date) - 1 AS i,
+                                              count(*) OVER () AS n FROM staff_export WHERE hire_date IS NOT NULL)
+           WHERE i = n // 2)
+SELECT {_REC.replace("hire_date", "coalesce(hire_date, (SELECT h FROM h)) AS hire_date")} FROM staff_export
+"""
+
+TRUNCATE_TO_WIDTH_SQL = """
+SELECT employee_id, substr(full_name, 1, 100) AS full_name, substr(job_title, 1, 100) AS job_title,
+       substr(department, 1, 50) AS department, substr(business_unit, 1, 100) AS business_unit,
+       substr(gender, 1, 20) AS gender, substr(ethnicity, 1, 50) AS ethnicity, age, hire_date,
+       substr(annual_salary, 1, 20) AS annual_salary, substr(bonus_percent, 1, 10) AS bonus_percent,
+       substr(country, 1, 50) AS country, substr(city, 1, 50) AS city, exit_date
+FROM staff_export
+"""
+
+WITH_ROW_ORDER_SQL = """
+SELECT source_file, line_no, row_number() OVER (ORDER BY source_file, line_no) AS row_rank FROM staff_export
+"""
+
+_TENURE = ("CAST(trunc((CAST(strftime({e}, '%Y%m%d') AS INTEGER) - CAST(strftime({h}, '%Y%m%d') AS INTEGER)) / 10000) "
+           "AS INTEGER)")
+_AS_OF = "DATE '2026-12-31'"
+_AGE_GROUP = ("CASE WHEN age BETWEEN 18 AND 25 THEN '18-25' WHEN age BETWEEN 26 AND 35 THEN '26-35' "
+              "WHEN age BETWEEN 36 AND 45 THEN '36-45' WHEN age BETWEEN 46 AND 55 THEN '46-55' "
+              "WHEN age BETWEEN 56 AND 65 THEN '56-65' ELSE '65+' END")
+_SALARY_BAND = ("CASE WHEN annual_salary < 50000 THEN '<50K' WHEN annual_salary BETWEEN 50000 AND 100000 THEN '50K-100K' "
+                "WHEN annual_salary BETWEEN 100001 AND 150000 THEN '100K-150K' ELSE '>150K' END")
+
+ADD_TENURE_SQL = (f"SELECT employee_id, {_TENURE.format(e=f'coalesce(exit_date, {_AS_OF})', h='hire_date')} AS tenure "
+                  "FROM staff_master")
+ADD_AGE_GROUP_SQL = f"SELECT employee_id, {_AGE_GROUP} AS age_group FROM staff_master"
+ADD_SALARY_BAND_SQL = f"SELECT employee_id, {_SALARY_BAND} AS salary_band FROM staff_master"
+
+_CLEAN = f"({CLEAN_EMPLOYEES_SQL})"
+
+EMPLOYEE_FEATURES_SQL = f"""
+SELECT c.*, {_TENURE.format(e=f'coalesce(exit_date, {_AS_OF})', h='hire_date')} AS tenure,
+       {_AGE_GROUP} AS age_group, {_SALARY_BAND} AS salary_band
+FROM {_CLEAN} AS c
+"""
+_FEATURED = f"({EMPLOYEE_FEATURES_SQL})"
+
+RETYPE_LEFTOVERS_SQL = f"""
+SELECT c.* REPLACE (CAST(bonus_percent AS VARCHAR) AS bonus_percent, strftime(hire_date, '%Y-%m-%d') AS hire_date,
+                    strftime(exit_date, '%Y-%m-%d') AS exit_date)
+FROM {_CLEAN} AS c
+"""
+
+_STATS = """CAST(count(*) AS BIGINT) AS employee_count, avg(annual_salary) AS avg_salary,
+       quantile_cont(CAST(age AS DOUBLE), 0.5) AS median_age, avg(tenure) AS avg_tenure"""
+
+DEPARTMENT_STATS_SQL = f"SELECT department, {_STATS} FROM {_FEATURED} GROUP BY department"
+
+DEPARTMENT_STATS_ROLLUP_SQL = f"""
+SELECT CASE grouping(country, department) WHEN 0 THEN 'department' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+       country, department, {_STATS}
+FROM {_FEATURED} GROUP BY ROLLUP (country, department)
+"""
+
+MONTHLY_HIRES_SQL = (f"SELECT CAST(date_trunc('month', hire_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS hires "
+                     f"FROM {_CLEAN} WHERE hire_date IS NOT NULL GROUP BY 1 ORDER BY 1")
+YEARLY_HIRES_SQL = (f"SELECT CAST(date_trunc('year', hire_date) AS DATE) AS year, CAST(count(*) AS BIGINT) AS hires "
+                    f"FROM {_CLEAN} WHERE hire_date IS NOT NULL GROUP BY 1 ORDER BY 1")
+MONTHLY_EXITS_SQL = (f"SELECT CAST(date_trunc('month', exit_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS exits "
+                     f"FROM {_CLEAN} WHERE exit_date IS NOT NULL GROUP BY 1 ORDER BY 1")
+HIRES_BY_UNIT_YEAR_SQL = (f"SELECT business_unit, CAST(year(hire_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) "
+                          f"AS hires FROM {_CLEAN} WHERE hire_date IS NOT NULL GROUP BY 1, 2")
+ATTRITION_BY_DEPARTMENT_SQL = f"""
+SELECT department, CAST(count(*) AS BIGINT) AS employees, CAST(count(exit_date) AS BIGINT) AS leavers,
+       count(exit_date) / count(*) AS attrition_rate
+FROM {_CLEAN} GROUP BY department
+"""
+TENURE_BY_DEPARTMENT_SQL = (f"SELECT department, tenure, CAST(count(*) AS BIGINT) AS employees FROM {_FEATURED} "
+                            "GROUP BY department, tenure")
+SALARY_BAND_BY_DEPARTMENT_SQL = (f"SELECT department, salary_band, CAST(count(*) AS BIGINT) AS employees "
+                                 f"FROM {_FEATURED} GROUP BY department, salary_band")
+AGE_GROUP_COUNTS_SQL = (f"SELECT age_group, CAST(count(*) AS BIGINT) AS employees, "
+                        f"CAST(count_if(exit_date IS NULL) AS BIGINT) AS current FROM {_FEATURED} GROUP BY age_group")
+
+HEADCOUNT_BY_MONTH_SQL = f"""
+WITH c AS {_CLEAN},
+m AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT m.month,
+       (SELECT CAST(count(*) AS BIGINT) FROM c WHERE hire_date <= last_day(m.month)
+          AND (exit_date IS NULL OR exit_date > last_day(m.month))) AS headcount,
+       (SELECT CAST(count(*) AS BIGINT) FROM c WHERE date_trunc('month', hire_date) = m.month) AS hires,
+       (SELECT CAST(count(*) AS BIGINT) FROM c WHERE date_trunc('month', exit_date) = m.month) AS exits
+FROM m
+"""
+
+LATEST_SNAPSHOT_PER_EMPLOYEE_SQL = f"""
+SELECT {_REC}, exported_at FROM staff_export WHERE employee_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY exported_at DESC, source_file DESC, line_no DESC) = 1
+"""
+
+EMPLOYEE_HISTORY_CHANGES_SQL = f"""
+WITH s AS (
+  SELECT employee_id, exported_at, {_DIGITS.format(c="annual_salary")} AS salary FROM staff_export
+  WHERE employee_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY employee_id, exported_at ORDER BY source_file DESC, line_no DESC) = 1
+), l AS (
+  SELECT employee_id, exported_at, lag(salary) OVER w AS old_salary, salary AS new_salary,
+         row_number() OVER w AS k
+  FROM s WINDOW w AS (PARTITION BY employee_id ORDER BY exported_at)
+)
+SELECT employee_id, exported_at, old_salary, new_salary FROM l
+WHERE k > 1 AND old_salary IS DISTINCT FROM new_salary
+"""
+
+_OTHERS = [c for c in schemas.RECORD_COLUMNS if c != "employee_id"]
+MASTER_DIFF_SQL = f"""
+WITH c AS {_CLEAN}
+SELECT coalesce(c.employee_id, m.employee_id) AS employee_id,
+       CASE WHEN m.employee_id IS NULL THEN 'new' WHEN c.employee_id IS NULL THEN 'gone'
+            WHEN len(list_filter([{", ".join(f"CASE WHEN c.{x} IS DISTINCT FROM m.{x} THEN '{x}' END" for x in _OTHERS)}],
+                                 lambda x: x IS NOT NULL)) > 0 THEN 'changed' ELSE 'same' END AS status,
+       CASE WHEN c.employee_id IS NULL OR m.employee_id IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE list_filter([{", ".join(f"CASE WHEN c.{x} IS DISTINCT FROM m.{x} THEN '{x}' END" for x in _OTHERS)}],
+                             lambda x: x IS NOT NULL) END AS changed_columns
+FROM c FULL OUTER JOIN staff_master AS m ON c.employee_id = m.employee_id
+"""
+
+DUPLICATE_KEY_CONFLICTS_SQL = f"""
+SELECT employee_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT ({_REC})) AS BIGINT) AS versions,
+       list_filter([{", ".join(f"CASE WHEN count(DISTINCT coalesce({x}::VARCHAR, chr(1))) > 1 THEN '{x}' END" for x in _OTHERS)}],
+                   lambda x: x IS NOT NULL) AS differing_columns
+FROM staff_export WHERE employee_id IS NOT NULL
+GROUP BY employee_id HAVING count(*) > 1
+"""
+
+CHECK_CONSTRAINTS_SQL = f"""
+WITH c AS {_CLEAN}
+SELECT 'null_key' AS "check", CAST(count_if(employee_id IS NULL) AS BIGINT) AS violations FROM c
+UNION ALL SELECT 'duplicate_key', CAST(count(employee_id) - count(DISTINCT employee_id) AS BIGINT) FROM c
+UNION ALL SELECT 'existing_key', CAST(count(*) AS BIGINT) FROM c WHERE employee_id IN (SELECT employee_id FROM staff_master)
+UNION ALL SELECT 'too_long', CAST(count_if(coalesce(length(employee_id) > 10 OR length(full_name) > 100
+  OR length(job_title) > 100 OR length(business_unit) > 100 OR length(department) > 50 OR length(ethnicity) > 50
+  OR length(country) > 50 OR length(city) > 50 OR length(gender) > 20, false)) AS BIGINT) FROM c
+"""
+
+VERIFY_STAGING_SQL = f"""
+WITH n AS ({NULL_PROFILE_SQL})
+{" UNION ALL ".join(f"SELECT '{c}_nulls' AS " + '"check"' + f", {c}_nulls AS violations FROM n" for c in schemas.RECORD_COLUMNS)}
+UNION ALL SELECT 'duplicate_keys', CAST(count(*) AS BIGINT) FROM ({DUPLICATE_KEYS_SQL})
+UNION ALL SELECT 'age_outliers', CAST(count(*) AS BIGINT) FROM ({AGE_OUTLIERS_SQL})
+UNION ALL SELECT 'salary_outliers', CAST(count(*) AS BIGINT) FROM ({SALARY_OUTLIERS_SQL})
+UNION ALL SELECT 'invalid_date_formats', CAST(count(*) AS BIGINT) FROM ({INVALID_DATE_FORMATS_SQL})
+"""
