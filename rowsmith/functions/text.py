@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Split point after every character that is neither a letter nor a decimal digit,
-# so that each piece starts with at most one run of letters and digits.
-_AFTER_SEPARATOR = r"(?<=[^\p{L}\p{Nd}])"
+# A private-use character that marks inserted word breaks; it does not occur in text.
+_MARK = "\ue000"
+_SEPARATOR = r"([^\p{L}\p{Nd}])"
 
 
 def trim_spaces(c: Column) -> Column:
@@ -20,6 +20,8 @@ def title_case(c: Column) -> Column:
 
     Words break at any character that is not a letter or digit, so ``o'neil`` gives
     ``O'Neil`` and ``r&d`` gives ``R&D``; plain ``initcap`` breaks only at spaces.
+    A marker and a space are put after every separator so that ``initcap`` sees a
+    word start there, then removed: three built-ins, all inside generated code.
     """
-    pieces = F.split(c, _AFTER_SEPARATOR)
-    return F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
+    marked = F.regexp_replace(c, _SEPARATOR, "$1" + _MARK + " ")
+    return F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,21 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     return posixpath.join(base, "rowsmith-jobs", job, digest)
 
 
+def scratch_dir(spark: SparkSession) -> str:
+    """A new folder under the shared checkpoint folder for tables written by this process."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return posixpath.join(base, "rowsmith-tables", uuid.uuid4().hex)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder."""
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df`` by writing it once as a Parquet table in the shared folder.
+
+    Unlike an eager ``checkpoint()``, which computes the plan once to count it and
+    again to save it, the write computes the plan once; the table is then read
+    back with column pruning and predicate pushdown. Being on the shared file
+    system, it survives the loss of the executors that wrote it.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
