@@ -37,9 +37,11 @@ REASONS = ["header", "unclosed_quote", "field_count", "age"]
 def decode_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct (source_file, line_no): decoded text and whether its quote count is odd.
 
-    Copies of a line (a file that landed twice) count once.
+    Copies of a line (a file that landed twice) count once. Copies are identical, so a
+    plain ``distinct`` over the three columns removes them with a hash aggregate
+    (partial on each map task) instead of a sort-based first-value aggregate.
     """
-    distinct = lines.select("source_file", "line_no", "raw_line").dropDuplicates(["source_file", "line_no"])
+    distinct = lines.select("source_file", "line_no", "raw_line").distinct()
     text = F.regexp_replace(F.decode("raw_line", "ISO-8859-1"), "\r\\z", "")
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     return distinct.select("source_file", "line_no", text.alias("text"), (quotes % 2 == 1).alias("odd"))
