@@ -215,12 +215,32 @@ def verification_reports(staged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def verify_staging(staged: DataFrame) -> DataFrame:
+def _counts_as_rows(one_row: DataFrame) -> DataFrame:
+    return one_row.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("violations")) for c in VERIFY_CHECKS
+    ])).alias("r")).select("r.*")
+
+
+def verify_staging(staged: DataFrame, report_dir: str | None = None) -> DataFrame:
     """One count per verification check (18 rows); never fails on the counts themselves.
 
-    Null counts and the three row-level checks share one aggregate over the rows;
-    duplicate keys need one grouped aggregate.
+    Without ``report_dir``, null counts and the three row-level checks share one
+    aggregate over the rows and duplicate keys need one grouped aggregate. With
+    ``report_dir``, each check's detail rows are written there as a report table
+    (``null_profile``, ``duplicate_keys``, ``age_outliers``, ``salary_outliers``,
+    ``invalid_date_formats``) and the counts are taken from those tables.
     """
+    if report_dir is not None:
+        spark = staged.sparkSession
+        for name, report in verification_reports(staged).items():
+            report.write.mode("overwrite").parquet(f"{report_dir.rstrip('/')}/{name}")
+        written = {name: spark.read.parquet(f"{report_dir.rstrip('/')}/{name}")
+                   for name in ("null_profile", "duplicate_keys", "age_outliers", "salary_outliers",
+                                "invalid_date_formats")}
+        both = written["null_profile"]
+        for name in ("duplicate_keys", "age_outliers", "salary_outliers", "invalid_date_formats"):
+            both = both.crossJoin(written[name].agg(F.count(F.lit(1)).alias(name)))
+        return _counts_as_rows(both)
     bad_date = None
     for c in schemas.DATE_COLUMNS:
         cond = F.col(c).isNotNull() & ~F.col(c).rlike(PADDED_MDY_SHAPE)
@@ -235,7 +255,4 @@ def verify_staging(staged: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(bad_date, F.lit(False))).alias("invalid_date_formats"),
     )
     dup = duplicate_keys(staged).agg(F.count(F.lit(1)).alias("duplicate_keys"))
-    both = row_counts.crossJoin(dup)
-    return both.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("violations")) for c in VERIFY_CHECKS
-    ])).alias("r")).select("r.*")
+    return _counts_as_rows(row_counts.crossJoin(dup))

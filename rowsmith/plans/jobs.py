@@ -119,7 +119,9 @@ def late_files(spark, data_dir):
 
 
 def verify_staging(spark, data_dir):
-    return V.verify_staging(staged(spark, data_dir))
+    """Counts per check; the detail rows of every check are kept as report tables."""
+    reports = job_dir(spark, "verify_staging", os.path.abspath(data_dir))
+    return V.verify_staging(staged(spark, data_dir), report_dir=reports)
 
 
 def check_constraints(spark, data_dir):

@@ -19,19 +19,17 @@ _CONTEXT_FOLDER = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; fails when none is configured."""
-    found = None
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    When the session has none, one is set inside the session's warehouse folder,
+    which clusters configure on shared storage, never a machine-local temporary
+    folder.
+    """
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "No checkpoint folder is set: configure spark.checkpoint.dir (a shared "
-            "file system path) or call spark.sparkContext.setCheckpointDir()."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(posixpath.join(warehouse, "_rowsmith_checkpoints"))
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 

@@ -71,3 +71,13 @@ def test_staged_scan_reads_only_needed_columns(spark, sf0001):
     plan = jobs.age_outliers(spark, sf0001).select("employee_id")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<employee_id:string,age:int>" in plan
     assert "PushedFilters" in plan
+
+
+def test_verify_staging_one_pass_equals_report_tables(spark, sf0001, tmp_path):
+    from rowsmith.operators.quality import verify_staging
+    rows = jobs.staged(spark, sf0001)
+    one_pass = sorted(verify_staging(rows).collect())
+    with_reports = sorted(verify_staging(rows, report_dir=str(tmp_path / "reports")).collect())
+    assert one_pass == with_reports and len(one_pass) == 18
+    assert spark.read.parquet(str(tmp_path / "reports" / "age_outliers")).count() == \
+        jobs.age_outliers(spark, sf0001).count()
