@@ -33,11 +33,13 @@ def rank_rows(df: DataFrame, order_by: Sequence[str | Column], rank_col: str = "
     With ``weight``, ``rank_col`` is instead the running total of that column up to
     and including the row, in the same order.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order_by)
+    # Without an explicit count the range split uses the session's shuffle partition
+    # count (sized for the cluster) and adaptive execution may merge adjacent small
+    # ranges, which keeps the ranges in order.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_rs_id", F.monotonically_increasing_id())
     )

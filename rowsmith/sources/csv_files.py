@@ -15,17 +15,22 @@ from pyspark.sql.types import StructType
 
 from rowsmith import schemas
 
+# Columns that order rows read by ``read_csv`` in file order.
+CSV_ROW_ORDER = ("source_file", "block_start", "line_no")
+
 # A null marker that never occurs in data, so that "" stays an empty string.
 _NEVER = "\u0001"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = schemas.STAGING_SCHEMA, sep: str = ",",
              encoding: str = "ISO-8859-1", strict: bool = True, multiline: bool = False) -> DataFrame:
-    """Rows of the CSV files at ``path`` with ``schema``, plus ``source_file`` and a file-order ``line_no``.
+    """Rows of the CSV files at ``path`` with ``schema``, led by ``source_file``, ``block_start`` and ``line_no``.
 
-    ``line_no`` orders rows within a file (it grows with the position in the file;
-    it is not the physical line number). ``multiline`` allows quoted line breaks,
-    at the cost of reading each file in one task.
+    (``source_file``, ``block_start``, ``line_no``) orders rows as they stand in their
+    files: ``block_start`` is the byte offset of the split a row was read from, and
+    ``line_no`` grows with the position inside that split (it is not the physical
+    line number). ``multiline`` allows quoted line breaks, at the cost of reading
+    each file in one task.
     """
     reader = (spark.read.schema(schema)
               .option("header", True).option("sep", sep).option("encoding", encoding)
@@ -35,6 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = schemas.STAGIN
               .option("multiLine", multiline))
     rows = reader.csv(path).select(
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_no"),
         *schema.fieldNames(),
     )

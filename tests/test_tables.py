@@ -80,3 +80,19 @@ def test_read_csv_golden_file(spark, tmp_path):
     with pytest.raises(Exception):
         read_csv(spark, str(bad)).select("employee_id").collect()
     assert os.path.exists(path)
+
+
+def test_read_csv_order_follows_the_file_across_splits(spark, tmp_path):
+    from rowsmith.sources.csv_files import CSV_ROW_ORDER
+    from rowsmith.operators.ordering import rank_rows
+    header = "EEID,Name,Title,Dept,Unit,Gender,Ethnicity,Age,Hired,Salary,Bonus,Country,City,Exit\n"
+    # Made-up rows whose name records their line, spread over many small splits.
+    body = "".join(f"E{i:05d},name {i},t,d,u,g,e,30,1/1/2020,1,2,c,x,\n" for i in range(1, 20001))
+    path = tmp_path / "many.csv"
+    path.write_text(header + body, encoding="iso-8859-1")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = rank_rows(read_csv(spark, str(path)), list(CSV_ROW_ORDER), "r").select("r", "full_name").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["r"], r["full_name"]) for r in rows) == [(i, f"name {i}") for i in range(1, 20001)]
