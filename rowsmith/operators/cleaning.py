@@ -191,9 +191,12 @@ def dedup_keep_first(df: DataFrame, key: str = "employee_id", order_by: Sequence
     return first.unionByName(df.where(F.col(key).isNull()))
 
 
-def distinct_on(df: DataFrame, key: str = "employee_id") -> DataFrame:
-    """One arbitrary row per non-null key; rows without a key are dropped."""
-    return df.where(F.col(key).isNotNull()).dropDuplicates([key])
+def distinct_on(df: DataFrame, key: str = "employee_id", order_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-null key (the first in ``order_by`` order if given, else any); rows without a key are dropped."""
+    present = df.where(F.col(key).isNotNull())
+    if order_by:
+        return dedup_keep_first(present, key, order_by)
+    return present.dropDuplicates([key])
 
 
 # --- text, dates, widths -------------------------------------------------------------

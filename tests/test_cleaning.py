@@ -143,3 +143,10 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     assert bag(a) == bag(b)
     ids = [r["employee_id"] for r in a]
     assert len(ids) == len(set(ids)) and None not in ids
+
+
+def test_distinct_on_drops_null_keys(spark):
+    df = staged(spark, [{"employee_id": "E1", "line_no": 4, "full_name": "b"},
+                        {"employee_id": "E1", "line_no": 3, "full_name": "a"}, {"line_no": 5}])
+    assert [r["full_name"] for r in C.distinct_on(df).collect()] in (["a"], ["b"])
+    assert [r["full_name"] for r in C.distinct_on(df, order_by=["source_file", "line_no"]).collect()] == ["a"]

@@ -96,3 +96,17 @@ def test_read_csv_order_follows_the_file_across_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r["r"], r["full_name"]) for r in rows) == [(i, f"name {i}") for i in range(1, 20001)]
+
+
+def test_catalog_table_create_and_drop(spark):
+    from rowsmith.sources.staged import stage_table
+    from rowsmith.sources.tables import create_catalog_table, drop_table
+    stage_table(production_rows(spark, [{"employee_id": "E1"}]), "staged_rows_view")
+    assert spark.sql("SELECT count(*) FROM staged_rows_view").collect()[0][0] == 1
+    drop_table(spark, "staged_rows_view")
+    assert not spark.catalog.tableExists("staged_rows_view")
+    drop_table(spark, "never_created_table")
+    create_catalog_table(spark, "employees_probe")
+    assert spark.table("employees_probe").columns == schemas.RECORD_COLUMNS
+    drop_table(spark, "employees_probe")
+    assert not spark.catalog.tableExists("employees_probe")
