@@ -28,6 +28,17 @@ from rowsmith.workdir import materialize
 ROW_ORDER = ("source_file", "line_no")
 
 
+def _one_row(stats: DataFrame) -> DataFrame:
+    """Compute a one-row statistics frame now and return it as constants.
+
+    Only that single row reaches the driver; the rows it summarises stay on the
+    executors. As constants, later steps need neither a broadcast nor a rescan.
+    """
+    row = stats.first()
+    spark = stats.sparkSession
+    return spark.range(1).select(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in stats.schema.fields])
+
+
 def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, checkpoint: bool = True) -> DataFrame:
     """Staged rows (14 record columns plus ``order_by``) to production rows, one per employee id.
 
@@ -38,12 +49,10 @@ def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, chec
     df = staged.select(*order_by, *schemas.RECORD_COLUMNS)
 
     digits = C.extract_digits(df)
-    first_stats = digits.agg(
+    first_stats = _one_row(digits.agg(
         C.max_id_number(digits).alias("max_id_number"),
         *[round_half_even(F.median(c)).alias(c + "_median") for c in schemas.MEDIAN_COLUMNS],
-    )
-    if checkpoint:
-        first_stats = materialize(first_stats)
+    ))
 
     df = C.fill_missing_ids(df, order_by=order_by, stats=first_stats)
     df = C.fill_defaults(df)
@@ -56,12 +65,10 @@ def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, chec
         df = materialize(df)
 
     ranges = {"age": schemas.AGE_RANGE, "annual_salary": schemas.SALARY_RANGE}
-    second_stats = df.agg(
+    second_stats = _one_row(df.agg(
         C.upper_median_date("hire_date").alias("hire_date_upper_median"),
         *[round_half_even(F.median(c)).alias(c + "_outlier_median") for c in ranges],
-    )
-    if checkpoint:
-        second_stats = materialize(second_stats)
+    ))
     df = C.impute_median_date(df, stats=second_stats)
     df = C.replace_outliers(df, ranges, stats=second_stats)
     # Salary and bonus are non-negative ints here; cutting their digits to 20 and 10 never changes them.
