@@ -150,3 +150,14 @@ def test_distinct_on_drops_null_keys(spark):
                         {"employee_id": "E1", "line_no": 3, "full_name": "a"}, {"line_no": 5}])
     assert [r["full_name"] for r in C.distinct_on(df).collect()] in (["a"], ["b"])
     assert [r["full_name"] for r in C.distinct_on(df, order_by=["source_file", "line_no"]).collect()] == ["a"]
+
+
+def test_clean_employees_fails_on_unreadable_values(spark):
+    from rowsmith.plans.employees import clean_employees
+    good = {"employee_id": "E1", "annual_salary": "$1,000", "hire_date": "1/1/2020"}
+    for bad in ({"annual_salary": "N/A"}, {"hire_date": "2/30/2016"}, {"employee_id": "EX1"},
+                {"employee_id": "E12345678901"}, {"bonus_percent": "99999999999"}):
+        rows = staged(spark, [good, {**good, "employee_id": "E2", **bad}])
+        with pytest.raises(Exception):
+            clean_employees(rows).collect()
+    assert len(clean_employees(staged(spark, [good])).collect()) == 1
