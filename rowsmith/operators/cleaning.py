@@ -3,7 +3,8 @@
 Operators that need a table statistic (largest id, medians) compute it as a
 one-row aggregate and attach it with a broadcast cross join of that single row.
 Callers that already hold the statistic (for example because they computed
-several in one pass) can hand it in through ``stats``.
+several in one pass) can hand it in through ``stats``, as a one-row frame or as
+plain values that become constants in the projection.
 """
 
 from __future__ import annotations
@@ -29,6 +30,17 @@ def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(stats))
 
 
+def _use_stats(df: DataFrame, stats: DataFrame | Mapping, names: Sequence[str]) -> tuple[DataFrame, dict, list]:
+    """(frame, {name: column}, columns to drop afterwards) for statistics given as a frame or as values.
+
+    Values (a mapping, e.g. a collected one-row aggregate) become literals that
+    Catalyst folds into the projection; a one-row frame is attached by broadcast.
+    """
+    if isinstance(stats, Mapping):
+        return df, {n: F.lit(stats[n]) for n in names}, []
+    return attach_stats(df, stats.select(*names)), {n: F.col(n) for n in names}, list(names)
+
+
 # --- ids -------------------------------------------------------------------
 
 def id_number(id_col: Column, on_error: str = "raise") -> Column:
@@ -74,9 +86,9 @@ def fill_missing_ids(df: DataFrame, col: str = "employee_id", order_by: Sequence
         id_number(F.col(col), "null").isNull(),
         F.concat(F.lit("id suffix is not a number: "), F.col(col)), F.col(col)))
     missing = rank_rows(df.where(F.col(col).isNull()), list(order_by), "_new_rank")
-    numbered = attach_stats(missing, stats.select("max_id_number")).withColumn(
-        col, format_id(F.col("max_id_number") + F.col("_new_rank"), prefix, width))
-    return present.unionByName(numbered.drop("_new_rank", "max_id_number"))
+    joined, stat, extra = _use_stats(missing, stats, ["max_id_number"])
+    numbered = joined.withColumn(col, format_id(stat["max_id_number"] + F.col("_new_rank"), prefix, width))
+    return present.unionByName(numbered.drop("_new_rank", *extra))
 
 
 # --- text defaults and digits ----------------------------------------------------
@@ -109,9 +121,8 @@ def impute_median(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_COLUMNS,
     """Fill nulls in each column with that column's median over all rows, rounded half-to-even."""
     if stats is None:
         stats = median_stats(df, cols)
-    names = [c + "_median" for c in cols]
-    joined = attach_stats(df, stats.select(*names))
-    return joined.withColumns({c: F.coalesce(F.col(c), F.col(c + "_median")) for c in cols}).drop(*names)
+    joined, stat, extra = _use_stats(df, stats, [c + "_median" for c in cols])
+    return joined.withColumns({c: F.coalesce(F.col(c), stat[c + "_median"]) for c in cols}).drop(*extra)
 
 
 def replace_outliers(df: DataFrame, ranges: Mapping[str, tuple[int, int]] | None = None,
@@ -124,12 +135,11 @@ def replace_outliers(df: DataFrame, ranges: Mapping[str, tuple[int, int]] | None
         ranges = {"age": schemas.AGE_RANGE, "annual_salary": schemas.SALARY_RANGE}
     if stats is None:
         stats = median_stats(df, list(ranges), "_outlier_median")
-    names = [c + "_outlier_median" for c in ranges]
-    joined = attach_stats(df, stats.select(*names))
+    joined, stat, extra = _use_stats(df, stats, [c + "_outlier_median" for c in ranges])
     return joined.withColumns({
-        c: F.when(~F.col(c).between(lo, hi), F.col(c + "_outlier_median")).otherwise(F.col(c))
+        c: F.when(~F.col(c).between(lo, hi), stat[c + "_outlier_median"]).otherwise(F.col(c))
         for c, (lo, hi) in ranges.items()
-    }).drop(*names)
+    }).drop(*extra)
 
 
 def upper_median_date(col: str) -> Column:
@@ -144,8 +154,8 @@ def impute_median_date(df: DataFrame, col: str = "hire_date", stats: DataFrame |
     name = col + "_upper_median"
     if stats is None:
         stats = df.agg(upper_median_date(col).alias(name))
-    joined = attach_stats(df, stats.select(name))
-    return joined.withColumn(col, F.coalesce(F.col(col), F.col(name))).drop(name)
+    joined, stat, extra = _use_stats(df, stats, [name])
+    return joined.withColumn(col, F.coalesce(F.col(col), stat[name])).drop(*extra)
 
 
 def kth_smallest_text(df: DataFrame, col: str, position: Column) -> DataFrame:

@@ -28,15 +28,13 @@ from rowsmith.workdir import materialize
 ROW_ORDER = ("source_file", "line_no")
 
 
-def _one_row(stats: DataFrame) -> DataFrame:
-    """Compute a one-row statistics frame now and return it as constants.
+def _one_row(stats: DataFrame) -> dict:
+    """Compute a one-row statistics frame now and return its values.
 
     Only that single row reaches the driver; the rows it summarises stay on the
     executors. As constants, later steps need neither a broadcast nor a rescan.
     """
-    row = stats.first()
-    spark = stats.sparkSession
-    return spark.range(1).select(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in stats.schema.fields])
+    return stats.first().asDict()
 
 
 def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, checkpoint: bool = True) -> DataFrame:
