@@ -404,10 +404,10 @@ WHERE employee_id IS NOT NULL AND NOT regexp_full_match(substr(employee_id, 2),
 GROUP BY employee_id
 """
 
-EXACT_DUPLICATE_ROWS_SQL = """
+EXACT_DUPLICATE_ROWS_SQL = f"""
 SELECT source_file, line_no, CAST(count(*) AS BIGINT) AS copies FROM staff_export
-GROUP BY ALL HAVING count(*) > 1
-""".replace("GROUP BY ALL", "GROUP BY source_file, line_no, " + _REC + ", exported_at, received_at")
+GROUP BY source_file, line_no, {_REC}, exported_at, received_at HAVING count(*) > 1
+"""
 
 LATE_FILES_SQL = """
 SELECT source_file, min(exported_at) AS exported_at, min(received_at) AS received_at,
