@@ -21,6 +21,7 @@ from rowsmith.functions.errors import check_on_error, fail_if
 from rowsmith.functions.numbers import digits_to_int, round_half_even
 from rowsmith.functions.text import title_case, trim_spaces
 from rowsmith.operators.ordering import rank_rows
+from rowsmith.operators.stats import exact_medians, kth_smallest
 
 ROW_ORDER = ("source_file", "line_no")
 
@@ -109,11 +110,11 @@ def extract_digits(df: DataFrame, cols: Sequence[str] = schemas.NUMERIC_TEXT_COL
 def median_stats(df: DataFrame, cols: Sequence[str], suffix: str = "_median") -> DataFrame:
     """One row: each column's exact median rounded half-to-even to an ``int`` (null if no values).
 
-    ``median`` keeps one count per distinct value in its buffer, merged after a
-    partial aggregation per task; integer ages, salaries and bonuses have few
-    distinct values, so the buffer stays small at any row count.
+    Values are counted per distinct value first, so the exact median is taken over
+    distinct values rather than over every task's buffer (see ``rowsmith.operators.stats``).
     """
-    return df.agg(*[round_half_even(F.median(c)).alias(c + suffix) for c in cols])
+    medians = exact_medians(df, cols, "_exact")
+    return medians.select(*[round_half_even(F.col(c + "_exact")).alias(c + suffix) for c in cols])
 
 
 def impute_median(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_COLUMNS,
@@ -142,43 +143,28 @@ def replace_outliers(df: DataFrame, ranges: Mapping[str, tuple[int, int]] | None
     }).drop(*extra)
 
 
-def upper_median_date(col: str) -> Column:
-    """Aggregate expression: the non-null date at zero-based position floor(n/2) in ascending order."""
-    # percentile_disc(0.5) over descending days picks index floor(n/2) of the ascending order.
-    days = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(`{col}`) DESC)")
-    return F.date_from_unix_date(days.cast("int"))
+def upper_median(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Zero or one row with column ``name``: the non-null value at zero-based position floor(n/2)."""
+    return kth_smallest(df, col, F.floor(F.col("n") / 2), name)
 
 
-def impute_median_date(df: DataFrame, col: str = "hire_date", stats: DataFrame | None = None) -> DataFrame:
-    """Fill null dates with the upper median of the known dates (never interpolated)."""
+def impute_median_date(df: DataFrame, col: str = "hire_date", stats: DataFrame | Mapping | None = None) -> DataFrame:
+    """Fill nulls with the upper median of the known values (never interpolated); nulls stay if none is known.
+
+    Works on dates and on text (byte order) alike.
+    """
     name = col + "_upper_median"
     if stats is None:
-        stats = df.agg(upper_median_date(col).alias(name))
+        # A left join with the zero-or-one-row median keeps every row when no value is known.
+        joined = df.join(F.broadcast(upper_median(df, col, name)), F.lit(True), "left")
+        return joined.withColumn(col, F.coalesce(F.col(col), F.col(name))).drop(name)
     joined, stat, extra = _use_stats(df, stats, [name])
     return joined.withColumn(col, F.coalesce(F.col(col), stat[name])).drop(*extra)
 
 
-def kth_smallest_text(df: DataFrame, col: str, position: Column) -> DataFrame:
-    """One row with column ``value``: the text at zero-based ``position`` in byte order.
-
-    ``position`` is an expression over the count ``n`` of non-null values. Values
-    are first counted per distinct text, then those counts get running totals with
-    the distributed ranking, so no task sees more than one range of distinct texts.
-    """
-    freq = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("_w"))
-    total = freq.agg(F.sum("_w").alias("n"))
-    target = total.select(position.cast("long").alias("_k"))
-    cum = rank_rows(freq, ["value"], "_cum", weight="_w")
-    hit = attach_stats(cum, target).where((F.col("_cum") - F.col("_w") <= F.col("_k")) & (F.col("_k") < F.col("_cum")))
-    return hit.select("value")
-
-
 def impute_median_date_text(df: DataFrame, col: str = "hire_date") -> DataFrame:
     """Fill null date texts with the text at position floor(n/2) in plain byte order, copied unparsed."""
-    median = kth_smallest_text(df, col, F.floor(F.col("n") / 2)).select(F.col("value").alias("_text_median"))
-    # A left join with the zero-or-one-row median keeps every row when no value is known.
-    joined = df.join(F.broadcast(median), F.lit(True), "left")
-    return joined.withColumn(col, F.coalesce(F.col(col), F.col("_text_median"))).drop("_text_median")
+    return impute_median_date(df, col)
 
 
 # --- duplicates ----------------------------------------------------------------------
@@ -275,7 +261,6 @@ __all__ = [
     "impute_median",
     "impute_median_date",
     "impute_median_date_text",
-    "kth_smallest_text",
     "max_id_number",
     "median_stats",
     "normalize_date_text",
@@ -285,5 +270,5 @@ __all__ = [
     "retype_leftovers",
     "standardize_text",
     "truncate_to_width",
-    "upper_median_date",
+    "upper_median",
 ]

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.numbers import round_half_even
+from rowsmith.operators.cleaning import median_stats
 from rowsmith.functions.text import title_case, trim_spaces
 
 FEATURES = ["job_title", "department", "business_unit", "country"]
@@ -51,8 +52,10 @@ def fit_salary_model(train: DataFrame, target: str = "annual_salary", min_suppor
     rows = _features(train).where(F.col(target).isNotNull())
     tables = []
     for i, cols in enumerate(LEVELS):
-        agg = [F.median(target).alias(f"_median_{i}"), F.count(F.lit(1)).alias(f"_n_{i}")]
-        grouped = rows.groupBy(*cols).agg(*agg) if cols else rows.agg(*agg)
+        # Count each (group, salary) first so every group's exact median merges distinct salaries only.
+        counts = rows.groupBy(*cols, target).agg(F.count(F.lit(1)).alias("_w"))
+        agg = [F.expr(f"percentile(`{target}`, 0.5, _w)").alias(f"_median_{i}"), F.sum("_w").alias(f"_n_{i}")]
+        grouped = counts.groupBy(*cols).agg(*agg) if cols else counts.agg(*agg)
         tables.append(grouped.where(F.col(f"_n_{i}") >= (min_support if cols else 1)))
     return tables
 
@@ -85,7 +88,7 @@ def evaluate_salary_model(rows: DataFrame, position: Sequence[str] = ("source_fi
     train = known.where(~in_holdout(position))
     test = known.where(in_holdout(position))
     predicted = predict_salary(test, fit_salary_model(train))
-    baseline = train.agg(round_half_even(F.median("annual_salary")).alias("_base"))
+    baseline = median_stats(train, ["annual_salary"], "_base").withColumnRenamed("annual_salary_base", "_base")
     scored = predicted.crossJoin(F.broadcast(baseline))
     return scored.agg(
         F.avg(F.abs(F.col("predicted_salary") - F.col("annual_salary"))).alias("model_mae"),

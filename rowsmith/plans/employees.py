@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith import schemas
-from rowsmith.functions.numbers import round_half_even
 from rowsmith.operators import cleaning as C
 from rowsmith.operators.features import employee_features
 from rowsmith.workdir import materialize
@@ -47,10 +46,9 @@ def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, chec
     df = staged.select(*order_by, *schemas.RECORD_COLUMNS)
 
     digits = C.extract_digits(df)
-    first_stats = _one_row(digits.agg(
-        C.max_id_number(digits).alias("max_id_number"),
-        *[round_half_even(F.median(c)).alias(c + "_median") for c in schemas.MEDIAN_COLUMNS],
-    ))
+    first_stats = _one_row(
+        digits.agg(C.max_id_number(digits).alias("max_id_number"))
+        .crossJoin(C.median_stats(digits, schemas.MEDIAN_COLUMNS)))
 
     df = C.fill_missing_ids(df, order_by=order_by, stats=first_stats)
     df = C.fill_defaults(df)
@@ -63,10 +61,9 @@ def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, chec
         df = materialize(df)
 
     ranges = {"age": schemas.AGE_RANGE, "annual_salary": schemas.SALARY_RANGE}
-    second_stats = _one_row(df.agg(
-        C.upper_median_date("hire_date").alias("hire_date_upper_median"),
-        *[round_half_even(F.median(c)).alias(c + "_outlier_median") for c in ranges],
-    ))
+    second_stats = _one_row(
+        C.median_stats(df, list(ranges), "_outlier_median")
+        .join(C.upper_median(df, "hire_date", "hire_date_upper_median"), F.lit(True), "left"))
     df = C.impute_median_date(df, stats=second_stats)
     df = C.replace_outliers(df, ranges, stats=second_stats)
     # Salary and bonus are non-negative ints here; cutting their digits to 20 and 10 never changes them.
