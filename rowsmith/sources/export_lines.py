@@ -34,6 +34,13 @@ HEADER_BROADCAST_ROWS = 200_000
 REASONS = ["header", "unclosed_quote", "field_count", "age"]
 
 
+def _decoded(lines: DataFrame) -> DataFrame:
+    """Decoded text and odd-quote flag of every line row (copies not yet removed)."""
+    text = F.regexp_replace(F.decode("raw_line", "ISO-8859-1"), "\r\\z", "")
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+    return lines.select("source_file", "line_no", text.alias("text"), (quotes % 2 == 1).alias("odd"))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct (source_file, line_no): decoded text and whether its quote count is odd.
 
@@ -41,15 +48,18 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     plain ``distinct`` over the three columns removes them with a hash aggregate
     (partial on each map task) instead of a sort-based first-value aggregate.
     """
-    distinct = lines.select("source_file", "line_no", "raw_line").distinct()
-    text = F.regexp_replace(F.decode("raw_line", "ISO-8859-1"), "\r\\z", "")
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    return distinct.select("source_file", "line_no", text.alias("text"), (quotes % 2 == 1).alias("odd"))
+    return _decoded(lines.select("source_file", "line_no", "raw_line").distinct())
+
 
+def _spans(lines: DataFrame) -> DataFrame:
+    """Multi-line record spans: (source_file, start, end, closed) from the odd-quote lines.
 
-def _spans(decoded: DataFrame) -> DataFrame:
-    """Multi-line record spans: (source_file, start, end, closed) from the odd-quote lines."""
-    odd = decoded.where(F.col("odd") & (F.col("line_no") > 1)).select("source_file", "line_no")
+    Everything here starts from the raw lines filtered or aggregated before any
+    shuffle (odd-quote lines after line 1, the last line number per file), so the
+    full set of lines is never shuffled for it.
+    """
+    odd = (_decoded(lines.where(F.col("line_no") > 1)).where(F.col("odd"))
+           .select("source_file", "line_no").distinct())
     ranked = rank_rows(odd, ["source_file", "line_no"], "_r")
     # One row per file with odd lines; broadcast when a count shows it is small, so
     # the odd lines of one large file are not gathered on one task by a shuffle join.
@@ -60,15 +70,18 @@ def _spans(decoded: DataFrame) -> DataFrame:
     closers = indexed.where(F.col("_k") % 2 == 1).select(
         "source_file", F.col("line_no").alias("end"), (F.col("_r") - 1).alias("_r"))
     paired = openers.join(closers, ["source_file", "_r"], "left")
-    last_line = decoded.groupBy("source_file").agg(F.max("line_no").alias("_last"))
+    last_line = lines.groupBy("source_file").agg(F.max("line_no").alias("_last"))
     return (paired.join(last_line, "source_file")
             .select("source_file", "start", F.coalesce("end", "_last").alias("end"),
                     F.col("end").isNotNull().alias("closed")))
 
 
-def assemble_records(decoded: DataFrame) -> DataFrame:
-    """Records: (source_file, line_no of the first line, text with inner line feeds, closed)."""
-    spans = _spans(decoded)
+def assemble_records(lines: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Records: (source_file, line_no of the first line, text with inner line feeds, closed).
+
+    ``lines`` are the raw line rows, ``decoded`` their distinct decoded form (after line 1).
+    """
+    spans = _spans(lines)
     members = spans.select("source_file", F.explode(F.sequence("start", "end")).alias("line_no"), "start", "closed")
     tagged = decoded.join(members, ["source_file", "line_no"], "left")
     single = tagged.where(F.col("start").isNull()).select(
@@ -95,11 +108,11 @@ def split_fields(text: Column) -> Column:
 
 def classify_records(lines: DataFrame) -> DataFrame:
     """Every record after line 1 with its fields and, for bad ones, the first reason that applies."""
-    decoded = decode_lines(lines)
+    # Headers come straight from the line-1 rows (a pushed-down filter), not from the full dedup.
     headers = broadcast_if_small(
-        decoded.where(F.col("line_no") == 1).select("source_file", F.col("text").alias("_header")),
+        _decoded(lines.where(F.col("line_no") == 1)).select("source_file", F.col("text").alias("_header")).distinct(),
         HEADER_BROADCAST_ROWS)
-    records = assemble_records(decoded.where(F.col("line_no") > 1))
+    records = assemble_records(lines, decode_lines(lines.where(F.col("line_no") > 1)))
     fields = split_fields(F.col("text"))
     with_header = records.join(headers, "source_file", "left")
     age = F.get(F.col("_fields"), 7)
