@@ -3,10 +3,11 @@
 The model is a back-off table of group medians: for a row, the prediction is the
 median training salary of the most specific group (title, department, unit,
 country), then coarser groups, that has at least ``min_support`` training rows,
-and finally the overall median. Medians minimise absolute error, and every group
-table is one grouped aggregate, so training is a handful of partial aggregations
-and prediction a handful of joins against per-group tables (one row per group,
-which adaptive execution broadcasts when their measured size is small).
+and finally the overall median. Medians minimise absolute error. Training reads
+the rows once, counting each salary per finest group; every level's table is an
+aggregate of those counts. Prediction is a handful of joins against per-group
+tables (one row per group, which adaptive execution broadcasts when their
+measured size is small).
 
 Training rows are those with a salary whose hash of (source_file, line_no) falls
 outside a fixed 20% holdout; the holdout measures the model against the plain
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.numbers import round_half_even
 from rowsmith.operators.cleaning import median_stats
+from rowsmith.workdir import materialize
 from rowsmith.functions.text import title_case, trim_spaces
 
 FEATURES = ["job_title", "department", "business_unit", "country"]
@@ -50,10 +52,13 @@ def _features(df: DataFrame) -> DataFrame:
 def fit_salary_model(train: DataFrame, target: str = "annual_salary", min_support: int = 5) -> list[DataFrame]:
     """One table per level: group columns, ``_median_<i>`` and ``_n_<i>`` (groups with enough rows only)."""
     rows = _features(train).where(F.col(target).isNotNull())
+    # One pass over the training rows: how often each salary occurs per finest group.
+    # Every level below is an aggregate of this (much smaller) table, written once.
+    finest = materialize(rows.groupBy(*FEATURES, target).agg(F.count(F.lit(1)).alias("_w")))
     tables = []
     for i, cols in enumerate(LEVELS):
-        # Count each (group, salary) first so every group's exact median merges distinct salaries only.
-        counts = rows.groupBy(*cols, target).agg(F.count(F.lit(1)).alias("_w"))
+        # Exact group medians over (group, salary) counts: each merge sees distinct salaries only.
+        counts = finest.groupBy(*cols, target).agg(F.sum("_w").alias("_w"))
         agg = [F.expr(f"percentile(`{target}`, 0.5, _w)").alias(f"_median_{i}"), F.sum("_w").alias(f"_n_{i}")]
         grouped = counts.groupBy(*cols).agg(*agg) if cols else counts.agg(*agg)
         tables.append(grouped.where(F.col(f"_n_{i}") >= (min_support if cols else 1)))
