@@ -21,7 +21,7 @@ from rowsmith.functions.errors import check_on_error, fail_if
 from rowsmith.functions.numbers import digits_to_int, round_half_even
 from rowsmith.functions.text import title_case, trim_spaces
 from rowsmith.operators.ordering import rank_rows
-from rowsmith.operators.stats import exact_medians, kth_smallest
+from rowsmith.operators.stats import exact_medians, kth_smallest, middle_values
 
 ROW_ORDER = ("source_file", "line_no")
 
@@ -144,8 +144,20 @@ def replace_outliers(df: DataFrame, ranges: Mapping[str, tuple[int, int]] | None
 
 
 def upper_median(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Zero or one row with column ``name``: the non-null value at zero-based position floor(n/2)."""
-    return kth_smallest(df, col, F.floor(F.col("n") / 2), name)
+    """Zero or one row with column ``name``: the non-null value at zero-based position floor(n/2).
+
+    Dates and numbers use the counted median (one query); text, ordered by bytes,
+    uses the distributed ranking of its distinct values.
+    """
+    kind = dict(df.dtypes)[col]
+    if kind == "string":
+        return kth_smallest(df, col, F.floor(F.col("n") / 2), name)
+    if kind == "date":
+        days = middle_values(df.select(F.unix_date(col).alias("_days")), ["_days"])
+        return days.where(F.col("_days_upper").isNotNull()).select(
+            F.date_from_unix_date(F.col("_days_upper").cast("int")).alias(name))
+    values = middle_values(df.select(F.col(col).alias("_v")), ["_v"])
+    return values.where(F.col("_v_upper").isNotNull()).select(F.col("_v_upper").cast(kind).alias(name))
 
 
 def impute_median_date(df: DataFrame, col: str = "hire_date", stats: DataFrame | Mapping | None = None) -> DataFrame:

@@ -30,6 +30,26 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .groupBy("name", "value").agg(F.count(F.lit(1)).alias("w")))
 
 
+def middle_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row: per column ``<c>_median`` (exact, the mean of the two middle values when even) and
+    ``<c>_upper`` (the value at zero-based position floor(n/2)); nulls when a column has no values.
+
+    The upper median is the smallest value not below the median: for odd counts it
+    is the median itself, for even counts the upper of the two middle values. Both
+    come from the same per-value counts in one query; the per-column medians
+    joined back are one row per column, a proven bound for the broadcast.
+    """
+    counts = value_counts(df, cols)
+    medians = counts.groupBy("name").agg(F.expr("percentile(value, 0.5, w)").alias("m"))
+    upper = (counts.join(F.broadcast(medians), "name").where(F.col("value") >= F.col("m"))
+             .groupBy("name").agg(F.min("m").alias("m"), F.min("value").alias("u")))
+    out = []
+    for c in cols:
+        out += [F.max(F.when(F.col("name") == c, F.col("m"))).alias(c + "_median"),
+                F.max(F.when(F.col("name") == c, F.col("u"))).alias(c + "_upper")]
+    return upper.agg(*out)
+
+
 def exact_medians(df: DataFrame, cols: Sequence[str], suffix: str = "_median") -> DataFrame:
     """One row: each column's exact median (mean of the two middle values when even), null if no values."""
     counts = value_counts(df, cols)

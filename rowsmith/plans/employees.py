@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith import schemas
+from rowsmith.functions.numbers import round_half_even
 from rowsmith.operators import cleaning as C
 from rowsmith.operators.features import employee_features
+from rowsmith.operators.stats import middle_values
 from rowsmith.workdir import materialize
 
 ROW_ORDER = ("source_file", "line_no")
@@ -61,9 +63,11 @@ def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, chec
         df = materialize(df)
 
     ranges = {"age": schemas.AGE_RANGE, "annual_salary": schemas.SALARY_RANGE}
-    second_stats = _one_row(
-        C.median_stats(df, list(ranges), "_outlier_median")
-        .join(C.upper_median(df, "hire_date", "hire_date_upper_median"), F.lit(True), "left"))
+    # Outlier medians and the upper median hire date from one counted pass.
+    middles = middle_values(df.withColumn("_hire_days", F.unix_date("hire_date")), [*ranges, "_hire_days"])
+    second_stats = _one_row(middles.select(
+        *[round_half_even(F.col(c + "_median")).alias(c + "_outlier_median") for c in ranges],
+        F.date_from_unix_date(F.col("_hire_days_upper").cast("int")).alias("hire_date_upper_median")))
     df = C.impute_median_date(df, stats=second_stats)
     df = C.replace_outliers(df, ranges, stats=second_stats)
     # Salary and bonus are non-negative ints here; cutting their digits to 20 and 10 never changes them.
