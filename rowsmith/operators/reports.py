@@ -146,6 +146,20 @@ def headcount_by_month(df: DataFrame, first_month: dt.date | str, last_month: dt
     )
 
 
+def net_change_by_year(df: DataFrame) -> DataFrame:
+    """Per calendar year: hires, exits and their difference, for years with either.
+
+    Each row gives at most two events (its hire year and its exit year), reduced
+    by a partial aggregate; years without events are absent.
+    """
+    events = df.select(F.explode(F.array(
+        F.struct(F.year("hire_date").alias("year"), F.lit(1).alias("h"), F.lit(0).alias("x")),
+        F.struct(F.year("exit_date").alias("year"), F.lit(0).alias("h"), F.lit(1).alias("x")),
+    )).alias("e")).select("e.*").where(F.col("year").isNotNull())
+    return (events.groupBy("year").agg(F.sum("h").cast("long").alias("hires"), F.sum("x").cast("long").alias("exits"))
+            .withColumn("net_change", F.col("hires") - F.col("exits")))
+
+
 # --- approximate statistics ------------------------------------------------------------
 
 def approx_department_median_salary(df: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -265,6 +265,10 @@ def headcount_by_month(spark, data_dir):
     return R.headcount_by_month(clean(spark, data_dir), *PERIOD)
 
 
+def net_change_by_year(spark, data_dir):
+    return R.net_change_by_year(clean(spark, data_dir))
+
+
 def approx_department_median_salary(spark, data_dir):
     return R.approx_department_median_salary(clean(spark, data_dir))
 
@@ -312,6 +316,10 @@ def read_strict_csv(spark, data_dir):
     return X.read_strict_csv(export_lines(spark, data_dir))
 
 
+def quarantine_summary(spark, data_dir):
+    return X.quarantine_summary(export_lines(spark, data_dir))
+
+
 def load_employees(spark, data_dir):
     target = posixpath.join(job_dir(spark, "load_employees", os.path.abspath(data_dir)), "employees")
     return T.load_employees(clean(spark, data_dir), target)
@@ -562,6 +570,16 @@ TENURE_BY_DEPARTMENT_SQL = (f"SELECT department, tenure, CAST(count(*) AS BIGINT
                             "GROUP BY department, tenure")
 SALARY_BAND_BY_DEPARTMENT_SQL = (f"SELECT department, salary_band, CAST(count(*) AS BIGINT) AS employees "
                                  f"FROM {_FEATURED} GROUP BY department, salary_band")
+NET_CHANGE_BY_YEAR_SQL = f"""
+WITH c AS {_CLEAN}, e AS (
+  SELECT CAST(year(hire_date) AS INTEGER) AS year, 1 AS h, 0 AS x FROM c WHERE hire_date IS NOT NULL
+  UNION ALL SELECT CAST(year(exit_date) AS INTEGER), 0, 1 FROM c WHERE exit_date IS NOT NULL
+)
+SELECT year, CAST(sum(h) AS BIGINT) AS hires, CAST(sum(x) AS BIGINT) AS exits,
+       CAST(sum(h) - sum(x) AS BIGINT) AS net_change
+FROM e GROUP BY year
+"""
+
 AGE_GROUP_COUNTS_SQL = (f"SELECT age_group, CAST(count(*) AS BIGINT) AS employees, "
                         f"CAST(count_if(exit_date IS NULL) AS BIGINT) AS current FROM {_FEATURED} GROUP BY age_group")
 

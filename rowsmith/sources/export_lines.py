@@ -182,3 +182,13 @@ def read_strict_csv(lines: DataFrame) -> DataFrame:
         F.lit("bad record ("), F.col("reason"), F.lit(") at "), F.col("source_file"), F.lit(":"),
         F.col("line_no").cast("string"))))
     return _staged_columns(classified.where(guard))
+
+
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Per landed file and reason: how many records were set aside and the first such line.
+
+    A short list for whoever repairs and resends files, aggregated partially per task.
+    """
+    bad = quarantine_bad_lines(lines)
+    return bad.groupBy("source_file", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line_no"))

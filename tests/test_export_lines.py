@@ -121,3 +121,17 @@ def test_given_export_lines_match_direct_reading(spark, data_root, folder):
     lines = spark.read.parquet(path)
     assert bag(parse_export_files(lines).collect()) == bag(good)
     assert bag(quarantine_bad_lines(lines).collect()) == bag(bad)
+
+
+def test_quarantine_summary_counts_by_file_and_reason(spark):
+    from rowsmith.sources.export_lines import quarantine_summary
+    lines = made_up_lines(spark)
+    rows = [(r["source_file"], r["line_no"], r["raw_line"]) for r in lines.collect()]
+    _, bad = brute_read(rows)
+    expected = {}
+    for source, line_no, _, reason in bad:
+        count, first = expected.get((source, reason), (0, line_no))
+        expected[(source, reason)] = (count + 1, min(first, line_no))
+    got = {(r["source_file"], r["reason"]): (r["records"], r["first_line_no"])
+           for r in quarantine_summary(lines).collect()}
+    assert got == expected
