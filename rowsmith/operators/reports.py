@@ -178,11 +178,11 @@ SALARY_QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 
 def approx_salary_quantiles(df: DataFrame, quantiles=SALARY_QUANTILES, accuracy: int = 10000) -> DataFrame:
-    """Approximate salary quantiles (one row per q) from one sketch over all rows."""
+    """Approximate salary quantiles (one row per q, null salaries when there are none) from one sketch."""
     values = df.agg(F.percentile_approx("annual_salary", list(quantiles), accuracy).alias("v"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    return values.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("v").alias("salary"))).alias("z")).select(
-        F.col("z.q").alias("q"), F.col("z.salary").cast("int").alias("salary"))
+    return values.select(F.posexplode(qs).alias("i", "q"), "v").select(
+        "q", F.get(F.col("v"), F.col("i")).cast("int").alias("salary"))
 
 
 def approx_distinct_employees(staged: DataFrame, rsd: float = 0.01) -> DataFrame:

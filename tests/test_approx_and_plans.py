@@ -81,3 +81,12 @@ def test_verify_staging_one_pass_equals_report_tables(spark, sf0001, tmp_path):
     assert one_pass == with_reports and len(one_pass) == 18
     assert spark.read.parquet(str(tmp_path / "reports" / "age_outliers")).count() == \
         jobs.age_outliers(spark, sf0001).count()
+
+
+def test_approx_quantiles_without_salaries_are_null(spark):
+    from rowsmith.operators.reports import approx_department_median_salary, approx_salary_quantiles
+    empty = spark.createDataFrame([("It", None), ("It", None)], "department string, annual_salary int")
+    got = approx_salary_quantiles(empty).collect()
+    assert [r["q"] for r in got] == [0.1, 0.25, 0.5, 0.75, 0.9] and all(r["salary"] is None for r in got)
+    med = approx_department_median_salary(empty).collect()
+    assert [(r["department"], r["employees"], r["approx_median_salary"]) for r in med] == [("It", 2, None)]
