@@ -73,13 +73,13 @@ def max_id_number(df: DataFrame, col: str = "employee_id") -> Column:
 
 def fill_missing_ids(df: DataFrame, col: str = "employee_id", order_by: Sequence[str] = ROW_ORDER,
                      prefix: str = schemas.ID_PREFIX, width: int = schemas.ID_MIN_DIGITS,
-                     stats: DataFrame | None = None) -> DataFrame:
+                     stats: DataFrame | Mapping | None = None) -> DataFrame:
     """Give rows without an id new ids ``m+1, m+2, ...`` in ``order_by`` order.
 
     ``m`` is the largest number after the first character of the existing ids (0
     if none). A non-null id whose suffix is not all digits fails the job. Only the
     rows without an id are numbered, with a distributed global rank.
-    ``stats`` may supply ``m`` as a one-row frame with column ``max_id_number``.
+    ``stats`` may supply ``m`` as a one-row frame or mapping with key ``max_id_number``.
     """
     if stats is None:
         stats = df.agg(max_id_number(df, col).alias("max_id_number"))
@@ -118,7 +118,7 @@ def median_stats(df: DataFrame, cols: Sequence[str], suffix: str = "_median") ->
 
 
 def impute_median(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_COLUMNS,
-                  stats: DataFrame | None = None) -> DataFrame:
+                  stats: DataFrame | Mapping | None = None) -> DataFrame:
     """Fill nulls in each column with that column's median over all rows, rounded half-to-even."""
     if stats is None:
         stats = median_stats(df, cols)
@@ -127,7 +127,7 @@ def impute_median(df: DataFrame, cols: Sequence[str] = schemas.MEDIAN_COLUMNS,
 
 
 def replace_outliers(df: DataFrame, ranges: Mapping[str, tuple[int, int]] | None = None,
-                     stats: DataFrame | None = None) -> DataFrame:
+                     stats: DataFrame | Mapping | None = None) -> DataFrame:
     """Replace values outside ``[low, high]`` by the column's median (taken first, outliers included).
 
     Rows are kept and values are not clamped; nulls stay null.

@@ -6,9 +6,11 @@ parse dates, impute the median hire date, replace outliers, cut to width.
 
 Statistics are shared where the steps allow: the largest id and the three
 numeric medians come from one pass over the staged rows, and the median hire
-date and the two outlier medians from one pass over the deduplicated rows.
-The deduplicated rows (one per employee, far fewer than staged rows) are
-checkpointed once so that the later statistics do not re-read the staged table.
+date and the two outlier medians from one pass over the deduplicated rows. Each
+set is a single row, fetched once and folded into the later projections as
+constants. The deduplicated rows (one per employee, far fewer than staged rows)
+are written once to the shared folder so that the later statistics and the
+final projection do not re-run the deduplication.
 """
 
 from __future__ import annotations
