@@ -653,3 +653,23 @@ UNION ALL SELECT 'age_outliers', CAST(count(*) AS BIGINT) FROM ({AGE_OUTLIERS_SQ
 UNION ALL SELECT 'salary_outliers', CAST(count(*) AS BIGINT) FROM ({SALARY_OUTLIERS_SQL})
 UNION ALL SELECT 'invalid_date_formats', CAST(count(*) AS BIGINT) FROM ({INVALID_DATE_FORMATS_SQL})
 """
+
+_FIRST_ROWS = """
+SELECT * FROM staff_export WHERE employee_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY received_at, source_file, line_no) = 1
+"""
+
+STREAMING_FIRST_SEEN_SQL = f"SELECT employee_id, source_file, line_no, received_at FROM ({_FIRST_ROWS})"
+
+STREAMING_MONTHLY_HIRES_SQL = f"""
+SELECT CAST(date_trunc('month', {_PARSE.format(c="hire_date")}) AS DATE) AS month, CAST(count(*) AS BIGINT) AS new_hires
+FROM ({_FIRST_ROWS}) WHERE hire_date IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_QUALITY_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(employee_id IS NULL) AS BIGINT) AS null_ids,
+       CAST(count_if(age < 18 OR age > 65) AS BIGINT) AS age_outliers,
+       CAST(count_if(annual_salary IS NULL) AS BIGINT) AS null_salaries
+FROM staff_export GROUP BY 1
+"""

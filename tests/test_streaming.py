@@ -99,3 +99,10 @@ def test_incremental_load_equals_batch_parse_and_ignores_relandings(spark, tmp_p
     batch = spark.read.parquet(os.path.join(folder, "1.parquet"), os.path.join(folder, "2.parquet"))
     assert first > 0
     assert bag(got.collect()) == bag(parse_export_files(batch).collect())
+
+
+def test_incremental_job_on_given_lines_equals_batch_parse(spark, sf0001):
+    from rowsmith.plans import jobs
+    streamed = jobs.incremental_export_load(spark, sf0001)
+    batch = parse_export_files(spark.read.parquet(os.path.join(sf0001, "export_lines.parquet")))
+    assert bag(streamed.collect()) == bag(batch.collect())
