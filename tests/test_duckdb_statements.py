@@ -27,7 +27,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", ["clean_employees"] + NAMES)
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_duckdb_statement(spark, sf001, con, name):
     got = getattr(jobs, name)(spark, sf001)
     expected = duck_rows(con, _sql(name))
     rows = got.collect()
@@ -37,7 +37,7 @@ def test_matches_reference_sql(spark, sf001, con, name):
 
 @pytest.mark.parametrize("name", ["clean_employees", "dedup_keep_first", "duplicate_key_conflicts",
                                   "exact_duplicate_rows", "master_diff", "headcount_by_month"])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_duckdb_statement_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables beside the scale folders")
