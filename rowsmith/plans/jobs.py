@@ -291,6 +291,10 @@ def employee_history_changes(spark, data_dir):
     return H.employee_history_changes(staged(spark, data_dir))
 
 
+def salary_changes_by_year(spark, data_dir):
+    return H.salary_changes_by_year(H.employee_history_changes(staged(spark, data_dir)))
+
+
 def master_diff(spark, data_dir):
     return H.master_diff(clean(spark, data_dir), master(spark, data_dir))
 
@@ -613,6 +617,14 @@ SELECT employee_id, exported_at, old_salary, new_salary FROM l
 WHERE k > 1 AND old_salary IS DISTINCT FROM new_salary
 """
 
+SALARY_CHANGES_BY_YEAR_SQL = f"""
+WITH ch AS ({EMPLOYEE_HISTORY_CHANGES_SQL})
+SELECT CAST(year(timezone('UTC', exported_at)) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS changes,
+       CAST(count(DISTINCT employee_id) AS BIGINT) AS employees,
+       quantile_cont(CAST(new_salary - old_salary AS DOUBLE), 0.5) AS median_change
+FROM ch GROUP BY 1
+"""
+
 _OTHERS = [c for c in schemas.RECORD_COLUMNS if c != "employee_id"]
 MASTER_DIFF_SQL = f"""
 WITH c AS {_CLEAN}
