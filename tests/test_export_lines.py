@@ -135,3 +135,38 @@ def test_quarantine_summary_counts_by_file_and_reason(spark):
     got = {(r["source_file"], r["reason"]): (r["records"], r["first_line_no"])
            for r in quarantine_summary(lines).collect()}
     assert got == expected
+
+
+def test_many_multiline_records_across_partitions(spark):
+    """Made-up files with hundreds of quoted line breaks, so odd-quote lines span many range partitions."""
+    import random
+    rng = random.Random(11)
+    at = dt.datetime(2025, 1, 2, 3, 4, 5)
+    rows = []
+    for f in range(3):
+        name = f"landing/big{f}.csv"
+        lines = [HEADER]
+        for i in range(600):
+            kind = rng.random()
+            if kind < 0.3:
+                lines += [f'E{i:05d},"first'.encode(), f'second",t,d,u,g,e,{20 + i % 40},1/1/2020,1,2,c,x,'.encode()]
+            elif kind < 0.35:
+                lines += [f'E{i:05d},"a'.encode(), b"middle", f'c",t,d,u,g,e,30,1/1/2020,1,2,c,x,'.encode()]
+            elif kind < 0.4:
+                lines.append(f'E{i:05d},"say ""hi""",t,d,u,g,e,31,1/1/2020,1,2,c,x,'.encode())
+            else:
+                lines.append(f"E{i:05d},n{i},t,d,u,g,e,32,1/1/2020,1,2,c,x,".encode())
+        if f == 2:
+            lines.append(b'E99999,"never closed,t,d')
+            lines.append(b"trailing line")
+        rows += [(name, n + 1, bytearray(b), at) for n, b in enumerate(lines)]
+    lines_df = spark.createDataFrame(rows, "source_file string, line_no bigint, raw_line binary, received_at timestamp")
+    good, bad = brute_read([(r[0], r[1], bytes(r[2])) for r in rows])
+    assert sum(1 for g in good if "\n" in (g[3] or "")) > 150
+    assert {b[3] for b in bad} == {"unclosed_quote"}
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        assert bag(parse_export_files(lines_df.repartition(5)).collect()) == bag(good)
+        assert bag(quarantine_bad_lines(lines_df).collect()) == bag(bad)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
