@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as a Parquet table.
 
-    spark-submit --py-files rowsmith.zip -m rowsmith department_stats /data/hr --out /data/reports/department_stats
+    spark-submit --py-files rowsmith.zip rowsmith/cli.py department_stats /data/hr --out /data/reports/department_stats
     python -m rowsmith --list
 
 The job names are the functions of ``rowsmith.plans.jobs`` that take ``(spark, data_dir)``.
