@@ -46,10 +46,13 @@ def department_stats_rollup(df: DataFrame) -> DataFrame:
 
 
 def _counts_by_period(df: DataFrame, col: str, unit: str, name: str, count_name: str) -> DataFrame:
+    # The result has one row per calendar period, so after the parallel aggregate it
+    # is sorted in a single partition: no sampling job for a range-partitioned sort.
     return (df.where(F.col(col).isNotNull())
             .groupBy(F.trunc(col, unit).alias(name))
             .agg(F.count(F.lit(1)).alias(count_name))
-            .orderBy(name))
+            .repartition(1)
+            .sortWithinPartitions(name))
 
 
 def monthly_hires(df: DataFrame, col: str = "hire_date") -> DataFrame:
