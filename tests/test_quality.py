@@ -65,3 +65,32 @@ def test_late_files_threshold_is_strict(spark):
     df = spark.createDataFrame(rows, "source_file string, exported_at timestamp, received_at timestamp")
     got = [(r["source_file"], r["delay_seconds"], r["rows"]) for r in V.late_files(df).collect()]
     assert got == [("late.csv", 604801, 2)]
+
+
+def test_headcount_by_month_edge_cases_match_direct_count(spark):
+    import calendar
+    import datetime as dt
+    from rowsmith.operators.reports import headcount_by_month
+    d = dt.date
+    # Made-up employment spells: before the period, inside it, exit before hire, missing dates.
+    spells = [(d(2020, 1, 1), None), (d(2020, 1, 1), d(2025, 3, 31)), (d(2025, 2, 10), d(2025, 2, 20)),
+              (d(2025, 6, 1), d(2025, 5, 15)), (d(2025, 12, 31), None), (d(2026, 12, 31), d(2027, 1, 5)),
+              (None, d(2025, 4, 1)), (d(2024, 5, 5), d(2024, 6, 6)), (d(2025, 1, 31), d(2025, 1, 31))]
+    df = spark.createDataFrame(spells, "hire_date date, exit_date date")
+    got = {r["month"]: (r["headcount"], r["hires"], r["exits"])
+           for r in headcount_by_month(df, d(2025, 1, 1), d(2026, 12, 1)).collect()}
+    assert len(got) == 24
+    for y in (2025, 2026):
+        for m in range(1, 13):
+            end = d(y, m, calendar.monthrange(y, m)[1])
+            head = sum(1 for h, x in spells if h is not None and h <= end and (x is None or x > end))
+            hires = sum(1 for h, _ in spells if h is not None and (h.year, h.month) == (y, m))
+            exits = sum(1 for _, x in spells if x is not None and (x.year, x.month) == (y, m))
+            assert got[d(y, m, 1)] == (head, hires, exits), (y, m)
+
+
+def test_retype_columns(spark):
+    from rowsmith.operators.cleaning import retype_columns
+    df = spark.createDataFrame([("12", 5), ("x", None)], "a string, b int")
+    got = retype_columns(df, {"a": "int", "b": "string"}).collect()
+    assert [(r["a"], r["b"]) for r in got] == [(12, "5"), (None, None)]
