@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import parse_date_text
 from rowsmith.functions.text import title_case, trim_spaces
-from rowsmith.workdir import materialize
+from rowsmith.workdir import materialize, release
 
 
 def person_key_links(staged: DataFrame, key: str = "employee_id") -> tuple[DataFrame, DataFrame]:
@@ -39,22 +39,28 @@ def person_key_links(staged: DataFrame, key: str = "employee_id") -> tuple[DataF
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component): each node labelled with the smallest node id of its component."""
+    """(id, component): each node labelled with the smallest node id of its component.
+
+    A label that most nodes share is a hot join key, so every join reads both of its sides straight
+    from written tables: adaptive execution can then split the hot partition.
+    """
     labels = materialize(nodes.select("id", F.col("id").alias("label")))
     edges = materialize(edges)
     while True:
         from_neighbours = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label")
-        stepped = (labels.unionByName(from_neighbours)
-                   .groupBy("id").agg(F.min("label").alias("label")))
+        stepped = materialize(labels.withColumn("_old", F.col("label"))
+                              .unionByName(from_neighbours, allowMissingColumns=True)
+                              .groupBy("id").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
+        release(labels)
         # Pointer jumping: adopt the label of one's label, halving path lengths each round.
-        jumped = (stepped.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("_via")), "label", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce("_via", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
+        via = stepped.select(F.col("id").alias("label"), F.col("label").alias("_via"))
+        jumped = materialize(stepped.join(via, "label", "left").select(
+            "id", F.least(F.col("label"), F.coalesce("_via", "label")).alias("label"), "_old"))
+        release(stepped)
         labels = jumped
-        if changed == 0:
+        if labels.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
+            release(edges)
             return labels.select("id", F.col("label").alias("component"))
 
 

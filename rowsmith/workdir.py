@@ -11,6 +11,7 @@ import hashlib
 import posixpath
 import re
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,4 +62,22 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _TABLES[id(table)] = (weakref.ref(table), path)
+    return table
+
+
+# Folders written by materialize() in this process, by the frame that reads them.
+_TABLES: dict[int, tuple[weakref.ref, str]] = {}
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files behind a frame that ``materialize`` returned, once nothing reads it any more.
+
+    Frames from elsewhere are left alone: only folders made by this process are ever removed.
+    """
+    known, path = _TABLES.pop(id(table), (None, ""))
+    if known is not None and known() is table:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
