@@ -176,7 +176,9 @@ def _linked(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, threshold:
         F.col("first_id").alias("doc_id"), "node", "component", "copies", "blocks", pack.alias("pack"), alone.alias("alone"),
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
     release(weights)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(placed, "doc_id")
+    # The candidates grow with the corpus, so they are merged with the texts and never broadcast.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(
+        placed.hint("merge"), "doc_id")
     cells = (texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
              .drop("doc_id", "blocks", "other"))
