@@ -11,11 +11,11 @@ place: nothing is shuffled, and a task holds one shard at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.words import find_words, hash_words, text_chunks
@@ -223,6 +223,23 @@ def _parts(benchmark: DataFrame, window: int, part_words: int) -> list:
     return parts
 
 
+def phrase_finder(benchmark: DataFrame, window: int = WINDOW_WORDS, part_words: int = PART_WORDS) -> Callable[[Column], Column]:
+    """A function from a text column to what is found in it: n_words, n_hit, items, spans and contaminated.
+
+    See ``find_contamination`` for the fields.
+    """
+    parts = _parts(benchmark, window, part_words)
+
+    @F.pandas_udf("n_words long, n_hit long, items array<string>, spans array<struct<begin: int, end: int>>, contaminated boolean")
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shards = [pd.DataFrame(_scan_shard(raws, parts, window)) for raws in text_chunks(batch, SHARD_BYTES)]
+            found = pd.concat(shards, ignore_index=True)
+            yield found.assign(contaminated=(found["n_hit"] > 0) & (20 * found["n_hit"] >= found["n_words"]))
+
+    return lambda text: scan(text.cast("string"))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_words: int = PART_WORDS
 ) -> DataFrame:
@@ -234,18 +251,5 @@ def find_contamination(
     contaminated: at least a twentieth of the words are hit. Null and empty texts have no words and are clean,
     and so is every text if the benchmark is empty. Items without an id or without words are skipped.
     """
-    parts = _parts(benchmark, window, part_words)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            done = 0
-            for raws in text_chunks(batch["text"], SHARD_BYTES):
-                ids = batch["doc_id"].iloc[done : done + len(raws)].array
-                done += len(raws)
-                yield pd.DataFrame({"doc_id": ids, **_scan_shard(raws, parts, window)})
-
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(
-        scan, "doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<begin: int, end: int>>")
-    return found.withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
-
-
+    found = phrase_finder(benchmark, window, part_words)(F.col("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), found.alias("found")).select("doc_id", "found.*")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import decontaminate, exact_dedup, ngram_join, warc
+from rowsmith.llm import chat_format, decontaminate, exact_dedup, main_text, ngram_join, quality, sentencepieces, toxicity, warc
 from rowsmith.workdir import scratch_dir
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
@@ -39,3 +45,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which one of those with the same text stays."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good, and which ones to reject."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1")
+    return quality.score_quality(_table(spark, data_dir, "documents"), trusted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts and comments."""
+    return main_text.extract_pages(_table(spark, data_dir, "pages"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every document under a SentencePiece model, and whether they decode to the same text."""
+    return sentencepieces.encode_documents(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from labelled ones."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, read them back from their tokens, and give digests of what was read."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    turns = chat_format.read_turns(chat_format.format_turns(conversations, path), path)
+    return chat_format.summarize_conversations(turns)

@@ -1,0 +1,38 @@
+"""The quality model: a proper probability distribution that tells labelled junk from prose."""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from rowsmith.llm import quality
+
+
+def test_probabilities_of_every_context_sum_to_one(spark, documents):
+    docs = documents([(k, f"Some plain text, number {k}. It was told {k * 7} times!") for k in range(40)])
+    counts = (docs.select(quality._half().alias("half"), "text")
+              .mapInPandas(quality._count, "half int, gram long, n long").groupBy("half", "gram").agg(F.sum("n").alias("n")))
+    scorer = quality._Scorer(quality._model(counts).toPandas())
+    for half in (0, 1):
+        assert np.allclose(np.exp(scorer.table(half)).reshape(-1, 64).sum(axis=1, dtype=np.float64), 1, atol=1e-3)
+
+
+def test_separates_labelled_documents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    scored = quality.score_quality(docs, labels.where("quality = 1")).join(labels, "doc_id")
+    share = {r.quality: r.share for r in scored.groupBy("quality").agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert share[1] < 0.02 and share[0] > 0.7
+
+
+def test_odd_rows(spark, documents):
+    rows = [(1, None), (2, ""), (3, "Fine text. " * 20_000), (None, "Fine text."), (3, "Fine text."), (4, "%%% $$$ ### " * 9)]
+    docs = documents(rows).withColumn("half", F.lit("x")).withColumn("lang", F.when(F.col("doc_id") == 3, "en"))
+    none = spark.createDataFrame([], "doc_id long")
+    assert [r.rejected for r in quality.score_quality(docs, none).orderBy("perplexity").collect()] == [True] * 2 + [False] * 4
+    trusted = spark.createDataFrame([(3,), (3,), (None,), (99,)], "doc_id long")
+    got = quality.score_quality(docs, trusted).collect()
+    assert len(got) == 6 and {r.doc_id for r in got if r.rejected} >= {1, 2}
+    assert quality.score_quality(documents([]), none).count() == 0
