@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import chat_format, decontaminate, exact_dedup, main_text, ngram_join, quality, sentencepieces, toxicity, warc
+from rowsmith.llm import chat_format, decontaminate, exact_dedup, main_text, ngram_join, personal_data, quality, sentencepieces, toxicity, warc
 from rowsmith.workdir import scratch_dir
 
 
@@ -73,3 +73,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     path = tokenizer_file("byte_bpe_50k.json")
     turns = chat_format.read_turns(chat_format.format_turns(conversations, path), path)
     return chat_format.summarize_conversations(turns)
+
+
+def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails, addresses, card and telephone numbers in every document, counted by the rules and listed with all found."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    text = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))))
+    count = lambda kind: F.size(F.filter("sure_spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in personal_data.KINDS],
+                        F.sha2(text("sure_spans"), 256).alias("base_sha256"), text("spans").alias("spans"))
