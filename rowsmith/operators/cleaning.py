@@ -10,6 +10,7 @@ plain values that become constants in the projection.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +106,12 @@ def extract_digits(df: DataFrame, cols: Sequence[str] = schemas.NUMERIC_TEXT_COL
     return df.withColumns({c: digits_to_int(F.col(c), on_error, c) for c in cols})
 
 
+def all_readable(cols: Sequence[str] = schemas.NUMERIC_TEXT_COLUMNS) -> Column:
+    """Always true for columns from ``extract_digits``; as a filter it reads them all, so unreadable text fails
+    the job even where nothing else needs the column."""
+    return reduce(lambda a, b: a & b, [F.coalesce(F.col(c), F.lit(0)) >= 0 for c in cols])
+
+
 # --- medians -----------------------------------------------------------------
 
 def median_stats(df: DataFrame, cols: Sequence[str], suffix: str = "_median") -> DataFrame:

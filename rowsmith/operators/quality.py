@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from rowsmith import schemas
 from rowsmith.functions.dates import PADDED_MDY_SHAPE, is_readable_date
-from rowsmith.operators.cleaning import extract_digits
+from rowsmith.operators.cleaning import all_readable, extract_digits
 
 
 # --- missing values -------------------------------------------------------------------
@@ -87,9 +87,12 @@ def age_outliers(df: DataFrame, bounds: tuple[int, int] = schemas.AGE_RANGE) ->
     return out_of_range(df, "age", *bounds)
 
 
-def salary_outliers(df: DataFrame, bounds: tuple[int, int] = schemas.SALARY_RANGE) -> DataFrame:
-    """Rows whose salary, read as its digits, lies outside the bounds (salary and bonus read as ints)."""
-    return out_of_range(extract_digits(df), "annual_salary", *bounds)
+def salary_outliers(df: DataFrame, bounds: tuple[int, int] = schemas.SALARY_RANGE, on_error: str = "raise") -> DataFrame:
+    """Rows whose salary, read as its digits, lies outside the bounds (salary and bonus read as ints).
+
+    An unreadable salary or bonus fails the job, in any row; with ``on_error="null"`` it counts as missing.
+    """
+    return out_of_range(extract_digits(df, on_error=on_error).where(all_readable()), "annual_salary", *bounds)
 
 
 def invalid_date_formats(df: DataFrame, cols: Sequence[str] = schemas.DATE_COLUMNS,
@@ -210,7 +213,7 @@ def verification_reports(staged: DataFrame) -> dict[str, DataFrame]:
         "null_profile": null_profile(staged),
         "duplicate_keys": duplicate_keys(staged),
         "age_outliers": age_outliers(staged),
-        "salary_outliers": salary_outliers(staged),
+        "salary_outliers": salary_outliers(staged, on_error="null"),
         "invalid_date_formats": invalid_date_formats(staged),
     }
 
@@ -247,9 +250,11 @@ def verify_staging(staged: DataFrame, report_dir: str | None = None) -> DataFram
         bad_date = cond if bad_date is None else bad_date | cond
     lo_a, hi_a = schemas.AGE_RANGE
     lo_s, hi_s = schemas.SALARY_RANGE
-    checked_salary = extract_digits(staged)
+    # Unreadable cells are listed by unparseable_values; here they must not stop the load.
+    checked_salary = extract_digits(staged.withColumn("_given", F.struct(*schemas.NUMERIC_TEXT_COLUMNS)), on_error="null")
     row_counts = checked_salary.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in schemas.RECORD_COLUMNS],
+        *[F.count_if((F.col(f"_given.{c}") if c in schemas.NUMERIC_TEXT_COLUMNS else F.col(c)).isNull()).alias(f"{c}_nulls")
+          for c in schemas.RECORD_COLUMNS],
         F.count_if(~F.col("age").between(lo_a, hi_a)).alias("age_outliers"),
         F.count_if(~F.col("annual_salary").between(lo_s, hi_s)).alias("salary_outliers"),
         F.count_if(F.coalesce(bad_date, F.lit(False))).alias("invalid_date_formats"),

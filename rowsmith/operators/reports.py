@@ -188,7 +188,7 @@ def approx_salary_quantiles(df: DataFrame, quantiles=SALARY_QUANTILES, accuracy:
         "q", F.get(F.col("v"), F.col("i")).cast("int").alias("salary"))
 
 
-def approx_distinct_employees(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_employees(staged: DataFrame, rsd: float = 0.004) -> DataFrame:
     """Estimated distinct employee ids per calendar month of the export time (UTC), by HyperLogLog++."""
     month = F.trunc(utc_date(F.col("exported_at")), "month")
     return (staged.groupBy(month.alias("month"))

@@ -61,6 +61,8 @@ def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, chec
     df = C.dedup_keep_first(df, order_by=order_by)
     df = C.standardize_text(df)
     df = C.parse_dates(df)
+    # Before the write, which needs every column: a report on other columns can't skip the check.
+    df = C.check_width(df, "employee_id", schemas.PRODUCTION_WIDTHS["employee_id"])
     if checkpoint:
         df = materialize(df)
 
@@ -74,7 +76,6 @@ def clean_employees(staged: DataFrame, order_by: Sequence[str] = ROW_ORDER, chec
     df = C.replace_outliers(df, ranges, stats=second_stats)
     # Salary and bonus are non-negative ints here; cutting their digits to 20 and 10 never changes them.
     df = C.truncate_to_width(df, {c: w for c, w in schemas.TRUNCATE_WIDTHS.items() if c not in schemas.NUMERIC_TEXT_COLUMNS})
-    df = C.check_width(df, "employee_id", schemas.PRODUCTION_WIDTHS["employee_id"])
     return df.select(*schemas.RECORD_COLUMNS)
 
 

@@ -309,7 +309,7 @@ def parse_export_files(spark, data_dir):
     """Stage the landed files: writes staged rows and the quarantine, returns the staged rows."""
     out = job_dir(spark, "parse_export_files", os.path.abspath(data_dir))
     X.export_records(export_lines(spark, data_dir)).write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return X.staged_part(spark.read.parquet(out))
+    return X.staged_part(spark.read.schema(X.RECORDS_SCHEMA).parquet(out))
 
 
 def quarantine_bad_lines(spark, data_dir):
@@ -345,7 +345,7 @@ def person_clusters(spark, data_dir):
 
 def salary_imputation_model(spark, data_dir):
     rows = staged(spark, data_dir).select(*schemas.POSITION_COLUMNS, *schemas.RECORD_COLUMNS)
-    return M.salary_imputation_model(C.extract_digits(rows))
+    return M.salary_imputation_model(C.extract_digits(rows).where(C.all_readable()))
 
 
 # --- streams -----------------------------------------------------------------------------------------------
@@ -359,7 +359,7 @@ def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, st
 
 
 def _staged_stream(spark, data_dir):
-    return S.read_staged_stream(spark, data_dir, glob="staff_export.parquet")
+    return S.table_stream(spark, table_path(data_dir, "staff_export"), schemas.STAGED_TABLE_SCHEMA)
 
 
 def streaming_first_seen(spark, data_dir):
@@ -376,8 +376,7 @@ def streaming_quality_counts(spark, data_dir):
 
 
 def incremental_export_load(spark, data_dir):
-    lines = (spark.readStream.schema(EXPORT_LINES_SCHEMA).option("pathGlobFilter", "export_lines.parquet")
-             .parquet(data_dir))
+    lines = S.table_stream(spark, table_path(data_dir, "export_lines"), EXPORT_LINES_SCHEMA)
     return S.incremental_export_load(lines, *_stream_dirs(spark, "incremental_export_load", data_dir))
 
 

@@ -18,19 +18,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowsmith import schemas
 from rowsmith.operators.ordering import rank_rows
 from rowsmith.operators.sizing import broadcast_if_small
 
 FIELD_COUNT = len(schemas.RECORD_COLUMNS)
-# A comma is a separator when an even number of quotes follows it to the end of the record.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One field after its comma: anything but commas, and quoted parts that may hold them. The pattern
+# never steps back, so its time grows with the record alone, and a record may have any length.
+_FIELD = r'\G,((?:[^",]++|"[^"]*+")*+)'
 _QUOTED = r'(?s)^"(.*)"\z'
 _INT_TEXT = r"^[+-]?[0-9]+\z"
 # Largest header table (one row per file) that is broadcast; beyond it the join shuffles.
 HEADER_BROADCAST_ROWS = 200_000
 
+# Schema of ``export_records``; a table of no records can only be read back with it.
+RECORDS_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *schemas.STAGING_SCHEMA.fields,
+    *[T.StructField(name, T.StringType()) for name in ("raw_text", "reason", "outcome")]])
+
 REASONS = ["header", "unclosed_quote", "field_count", "age"]
 
 
@@ -96,8 +103,9 @@ def assemble_records(lines: DataFrame, decoded: DataFrame) -> DataFrame:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a record: split on commas outside quotes, unwrap quoted fields, empty unquoted -> null."""
-    raw = F.split(text, _SEPARATOR, -1)
+    """Fields of a record whose quotes are all closed: split on commas outside quotes, unwrap quoted
+    fields, empty unquoted -> null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
     def field(f: Column) -> Column:
         inner = F.regexp_replace(F.regexp_extract(f, _QUOTED, 1), '""', '"')
@@ -113,7 +121,7 @@ def classify_records(lines: DataFrame) -> DataFrame:
         _decoded(lines.where(F.col("line_no") == 1)).select("source_file", F.col("text").alias("_header")).distinct(),
         HEADER_BROADCAST_ROWS)
     records = assemble_records(lines, decode_lines(lines.where(F.col("line_no") > 1)))
-    fields = split_fields(F.col("text"))
+    fields = F.when(F.col("closed"), split_fields(F.col("text")))
     with_header = records.join(headers, "source_file", "left")
     age = F.get(F.col("_fields"), 7)
     age_ok = age.isNull() | (age.rlike(_INT_TEXT) & age.try_cast("int").isNotNull())
@@ -174,14 +182,14 @@ def quarantine_part(records: DataFrame) -> DataFrame:
 def read_strict_csv(lines: DataFrame) -> DataFrame:
     """Like ``parse_export_files``, but any bad record fails the whole read.
 
-    The check is a filter over every record that raises on the first bad one, so
-    it runs whatever columns a caller later selects.
+    All records are checked before any row is returned, so a caller that takes a
+    few rows only fails as well.
     """
     classified = classify_records(lines)
-    guard = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(
-        F.lit("bad record ("), F.col("reason"), F.lit(") at "), F.col("source_file"), F.lit(":"),
-        F.col("line_no").cast("string"))))
-    return _staged_columns(classified.where(guard))
+    bad = classified.where(F.col("reason").isNotNull()).select("reason", "source_file", "line_no").first()
+    if bad is not None:
+        raise ValueError(f"bad record ({bad['reason']}) at {bad['source_file']}:{bad['line_no']}")
+    return _staged_columns(classified)
 
 
 def quarantine_summary(lines: DataFrame) -> DataFrame:

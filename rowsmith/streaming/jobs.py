@@ -9,7 +9,7 @@ read only from earlier batches, so restarts never lose or double rows.
 * ``monthly_new_hires``: ids counted once, in the month of their first row's hire date.
 * ``quality_counts``: per arrival day, row, missing-id, age-outlier and missing-salary counts
   (a stateful streaming aggregation; only updated days are written per batch).
-* ``incremental_export_load``: stage each landed file once, quarantine its bad records.
+* ``incremental_export_load``: stage landed files as their lines arrive, quarantine bad records.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowsmith import schemas
 from rowsmith.functions.dates import parse_date_text, utc_date
-from rowsmith.operators.sizing import broadcast_if_small
-from rowsmith.sources.export_lines import export_records, staged_part
+from rowsmith.sources.export_lines import RECORDS_SCHEMA, export_records, staged_part
 
 ORDER = ("received_at", "source_file", "line_no")
 
@@ -47,6 +47,15 @@ def _run(stream: DataFrame, handle, checkpoint: str, trigger_once: bool = True)
     query.start().awaitTermination()
 
 
+def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table as a stream of its files, whether it is one file or a folder of parts."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    reader = spark.readStream.schema(schema)
+    if found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
+
+
 def read_staged_stream(spark: SparkSession, path: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Staged rows as a file stream (Parquet files under ``path``, optionally filtered by name)."""
@@ -104,7 +113,7 @@ def monthly_new_hires(stream: DataFrame, out_root: str, checkpoint: str) -> Data
         month = F.trunc(parse_date_text(F.col("hire_date"), "raise", "hire_date"), "month")
         (written.where(F.col("hire_date").isNotNull())
          .groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("new_hires"))
-         .coalesce(1).write.mode("overwrite").parquet(_batch_path(counts_root, batch_id)))
+         .repartition(1).write.mode("overwrite").parquet(_batch_path(counts_root, batch_id)))
 
     _run(stream, handle, checkpoint)
     return read_monthly_new_hires(spark, out_root)
@@ -133,7 +142,7 @@ def quality_counts(stream: DataFrame, out_root: str, checkpoint: str) -> DataFra
     root = posixpath.join(out_root, "updates")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(_batch_path(root, batch_id))
+        batch.repartition(1).write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
     query = (running.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
@@ -151,35 +160,37 @@ def read_quality_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- landed files, one at a time ------------------------------------------------------------
 
+_LINES_SCHEMA = "source_file string, line_no long, raw_line binary, received_at timestamp"
 _FILES_SCHEMA = "source_file string"
-# Largest list of processed files that is broadcast; beyond it the anti join shuffles.
-FILE_LIST_BROADCAST_ROWS = 200_000
 
 
 def incremental_export_load(lines: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Stage landed export lines file by file; returns the staged rows after the stream.
+    """Stage landed export lines as they arrive; returns the staged rows after the stream.
 
-    A file is staged in the batch that brings its lines (landing writes a file's
-    lines together); a file whose name was already processed adds nothing. Good
-    records go to ``records/outcome=staged`` and bad ones to
-    ``records/outcome=quarantine`` under the batch's folder.
+    All landed lines are kept. When a batch brings lines of a file, the file is parsed again from everything
+    landed so far and its newer records replace the older ones, so a file may arrive in any number of batches
+    and a record may span them. Lines that land twice count once. Each batch writes folders of its own:
+    ``lines``, ``files`` (those it parsed) and ``records`` (staged and quarantined).
     """
     spark = lines.sparkSession
-    files_root = posixpath.join(out_root, "files")
-    records_root = posixpath.join(out_root, "records")
+    lines_root, files_root, records_root = (posixpath.join(out_root, name) for name in ("lines", "files", "records"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = broadcast_if_small(_earlier(spark, files_root, batch_id, _FILES_SCHEMA), FILE_LIST_BROADCAST_ROWS)
-        fresh = batch.join(done, "source_file", "left_anti")
-        export_records(fresh).write.mode("overwrite").partitionBy("outcome").parquet(
-            _batch_path(records_root, batch_id))
-        fresh.select("source_file").distinct().coalesce(1).write.mode("overwrite").parquet(
-            _batch_path(files_root, batch_id))
+        batch.select("source_file", "line_no", "raw_line", "received_at").write.mode("overwrite").parquet(_batch_path(lines_root, batch_id))
+        brought = spark.read.schema(_LINES_SCHEMA).parquet(_batch_path(lines_root, batch_id))
+        brought.select("source_file").distinct().repartition(1).write.mode("overwrite").parquet(_batch_path(files_root, batch_id))
+        files = spark.read.schema(_FILES_SCHEMA).parquet(_batch_path(files_root, batch_id))
+        landed = _earlier(spark, lines_root, batch_id + 1, _LINES_SCHEMA).join(files, "source_file", "left_semi")
+        export_records(landed).write.mode("overwrite").partitionBy("outcome").parquet(_batch_path(records_root, batch_id))
 
     _run(lines, handle, checkpoint)
     return read_incremental_staged(spark, out_root)
 
 
 def read_incremental_staged(spark: SparkSession, out_root: str) -> DataFrame:
-    records = spark.read.parquet(posixpath.join(out_root, "records"))
-    return staged_part(records)
+    """The staged rows of every file, from the last batch that parsed it."""
+    files = spark.read.schema(_FILES_SCHEMA + ", batch_id long").parquet(posixpath.join(out_root, "files"))
+    newest = files.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
+    schema = T.StructType([*RECORDS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    records = spark.read.schema(schema).parquet(posixpath.join(out_root, "records"))
+    return staged_part(records.join(newest, ["source_file", "batch_id"], "left_semi"))

@@ -170,3 +170,10 @@ def test_many_multiline_records_across_partitions(spark):
         assert bag(quarantine_bad_lines(lines_df).collect()) == bag(bad)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_a_stray_quote_in_a_long_file_is_one_bad_record(spark):
+    line = "E00001,Ann Lee,Clerk,Ops,Corporate,F,X,30,1/2/2020,50000,5%,US,Austin,"
+    rows = [("f.csv", k, bytearray(('"' if k == 2 else "").encode() + line.encode()), None) for k in range(1, 60_001)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, raw_line binary, received_at timestamp")
+    assert [(r.line_no, r.reason) for r in quarantine_bad_lines(lines).select("line_no", "reason").collect()] == [(2, "unclosed_quote")]

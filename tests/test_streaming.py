@@ -106,3 +106,23 @@ def test_incremental_job_on_given_lines_equals_batch_parse(spark, sf0001):
     streamed = jobs.incremental_export_load(spark, sf0001)
     batch = parse_export_files(spark.read.parquet(os.path.join(sf0001, "export_lines.parquet")))
     assert bag(streamed.collect()) == bag(batch.collect())
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/staff_export.parquet").repartition(3).write.parquet(str(tmp_path / "staff_export.parquet"))
+    from rowsmith.plans import jobs
+    one = jobs.streaming_first_seen(spark, sf0001)
+    parts = jobs.streaming_first_seen(spark, str(tmp_path))
+    assert parts.count() == one.count() > 0 and parts.exceptAll(one).count() == 0
+
+
+def test_a_file_that_lands_in_two_batches_is_staged_whole(spark, sf0001, tmp_path):
+    from rowsmith.sources.export_lines import parse_export_files
+    lines = spark.read.parquet(f"{sf0001}/export_lines.parquet")
+    landing, out, progress = (str(tmp_path / name) for name in ("landing", "out", "progress"))
+    for part in (lines.where("line_no % 2 = 1"), lines.where("line_no % 2 = 0")):
+        part.write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(lines.schema).parquet(landing)
+        got = S.incremental_export_load(stream, out, progress)
+    want = parse_export_files(lines)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
