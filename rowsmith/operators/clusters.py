@@ -6,9 +6,9 @@ of those links, labelled by their smallest id.
 
 Links are never expanded to all pairs: every id of a person key is linked to the
 key's smallest id only (a star), which keeps the edge list linear in the rows.
-Components are then found by iterative minimum-label propagation with pointer
-jumping, each round a pair of joins and a grouped minimum, checkpointed so the
-lineage stays short. The loop runs until no label changes.
+Components are then found by spreading the smallest label to neighbours and to the
+node a label names, with pointer jumping; each round is a pair of joins and a grouped
+minimum, written so the lineage stays short. The loop runs until no label changes.
 """
 
 from __future__ import annotations
@@ -41,27 +41,35 @@ def person_key_links(staged: DataFrame, key: str = "employee_id") -> tuple[DataF
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): each node labelled with the smallest node id of its component.
 
-    A label that most nodes share is a hot join key, so every join reads both of its sides straight
-    from written tables: adaptive execution can then split the hot partition.
+    ``edges`` holds every link in both directions, between ids of ``nodes``. The rounds grow with the
+    logarithm of the longest path. A label that most nodes share is a hot join key, so every join reads
+    both of its sides straight from written tables: adaptive execution can then split the hot partition.
     """
-    labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    edges = materialize(edges)
+    edges = materialize(edges.select("src", "dst"))
+    labels = None
     while True:
-        from_neighbours = edges.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label")
-        stepped = materialize(labels.withColumn("_old", F.col("label"))
-                              .unionByName(from_neighbours, allowMissingColumns=True)
+        if labels is None:
+            # At first every node is its own label, so neighbours need no join.
+            own = nodes.select("id", F.col("id").alias("label"), F.col("id").alias("_old"))
+            heard = edges.select(F.col("src").alias("id"), F.col("dst").alias("label"))
+        else:
+            own = labels.select("id", "label", F.col("label").alias("_old"))
+            heard = (edges.join(labels.select(F.col("id").alias("dst"), "label"), "dst")
+                     .select(F.col("src").alias("id"), "label")
+                     # A node that found a smaller label tells the node whose label it had, and so all others with it.
+                     .unionByName(labels.where("label != _before").select(F.col("_before").alias("id"), "label")))
+        stepped = materialize(own.unionByName(heard, allowMissingColumns=True)
                               .groupBy("id").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
-        release(labels)
+        if labels is not None:
+            release(labels)
+        if stepped.where("label != _old").limit(1).count() == 0:
+            release(edges)
+            return stepped.select("id", F.col("label").alias("component"))
         # Pointer jumping: adopt the label of one's label, halving path lengths each round.
         via = stepped.select(F.col("id").alias("label"), F.col("label").alias("_via"))
-        jumped = materialize(stepped.join(via, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce("_via", "label")).alias("label"), "_old"))
+        labels = materialize(stepped.join(via, "label").select(
+            "id", F.least("label", "_via").alias("label"), F.col("_old").alias("_before")))
         release(stepped)
-        labels = jumped
-        if labels.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
-            release(edges)
-            return labels.select("id", F.col("label").alias("component"))
 
 
 def person_clusters(staged: DataFrame, key: str = "employee_id") -> DataFrame:
