@@ -108,7 +108,7 @@ def _compare(cell: pd.DataFrame, n: int, threshold: float) -> pd.DataFrame:
             joined = np.unique(np.append(label[others], label[x]))
             if len(joined) > 1:
                 label[np.isin(label, joined)] = joined[0]
-    return pd.DataFrame({"node": nodes, "hub": [nodes[k] for k in label], "links": links})
+    return pd.DataFrame({"node": nodes, "hub": [nodes[k] for k in label], "links": links, "split": rows["alone"].notna().to_numpy()})
 
 
 def near_duplicates(
@@ -143,15 +143,17 @@ def near_duplicates(
     release(ties)
 
     linked = _linked(docs, nodes, candidates, threshold, n, block_windows)
-    final = connected_components(
-        linked.select(F.col("node").alias("id")).distinct(),
-        linked.where("node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst")).unionByName(
-            linked.where("node != hub").select(F.col("hub").alias("src"), F.col("node").alias("dst"))).distinct())
-    per_node = linked.groupBy("node").agg(F.sum("links").alias("links"))
+    # A group compared in one task has its classes already; only those of cut groups are put together.
+    cut = linked.where("split")
+    ties = cut.where("node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
+    joined = connected_components(
+        cut.select(F.col("node").alias("id")).distinct(),
+        ties.unionByName(ties.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    per_node = linked.groupBy("node").agg(F.sum("links").alias("links"), F.min("hub").alias("hub"))
     classed = materialize(
         nodes.select("node", "copies", "first_id")
-        .join(final.withColumnRenamed("id", "node"), "node", "left").join(per_node, "node", "left")
-        .select("node", "copies", "first_id", F.coalesce("component", "node").alias("component"),
+        .join(per_node, "node", "left").join(joined.withColumnRenamed("id", "node"), "node", "left")
+        .select("node", "copies", "first_id", F.coalesce("component", "hub", "node").alias("component"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     totals = materialize(classed.groupBy("component").agg(
         F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")))
@@ -164,7 +166,8 @@ def near_duplicates(
 
 
 def _linked(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, threshold: float, n: int, block_windows: int) -> DataFrame:
-    """(node, hub, links) of every comparison task: the node's links there and the smallest tied node."""
+    """(node, hub, links, split) of every comparison task: the node's links there, the node that names its
+    class there, and whether other tasks compare it too."""
     members = candidates.withColumnRenamed("id", "node").join(nodes.drop("bands"), "node").where("first_id is not null")
     weights = materialize(members.groupBy("component").agg(
         F.ceil(F.sum("windows") / F.lit(block_windows)).cast("int").alias("blocks"), F.sum("windows").alias("weight")))
@@ -183,6 +186,6 @@ def _linked(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, threshold:
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
              .drop("doc_id", "blocks", "other"))
     linked = materialize(cells.groupBy("pack", "alone", "low", "high").applyInPandas(
-        lambda cell: _compare(cell, n, threshold), "node binary, hub binary, links long"))
+        lambda cell: _compare(cell, n, threshold), "node binary, hub binary, links long, split boolean"))
     release(placed)
     return linked
