@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.binning import age_group, salary_band
-from rowsmith.functions.dates import utc_date
+from rowsmith.functions.dates import utc_date, whole_years
 
 
 def department_stats(df: DataFrame, by: str = "department") -> DataFrame:
@@ -163,6 +163,58 @@ def net_change_by_year(df: DataFrame) -> DataFrame:
             .withColumn("net_change", F.col("hires") - F.col("exits")))
 
 
+def headcount_by_department_month(df: DataFrame, first_month: dt.date | str, last_month: dt.date | str) -> DataFrame:
+    """Month-end headcount of every department for every month of the period, months without staff included.
+
+    Rows are reduced to one change per department and month before the months are laid out, so a
+    department's list of changes is never longer than the period.
+    """
+    first = F.trunc(F.lit(str(first_month)).cast("date"), "month")
+    last = F.trunc(F.lit(str(last_month)).cast("date"), "month")
+    joins = F.greatest(F.trunc("hire_date", "month"), first)
+    goes = F.when(F.col("exit_date").isNotNull(), F.greatest(joins, F.trunc("exit_date", "month")))
+    changes = (df.select("department", F.explode(F.array(
+        F.struct(F.when(F.col("hire_date").isNotNull(), joins).alias("m"), F.lit(1).alias("n")),
+        F.struct(F.when(F.col("hire_date").isNotNull(), goes).alias("m"), F.lit(-1).alias("n")))).alias("e"))
+        # Later months and missing dates change nothing, but their departments still count.
+        .select("department", F.when(F.col("e.m") <= last, F.col("e.m")).alias("m"), "e.n")
+        .groupBy("department", "m").agg(F.sum("n").alias("n")))
+    listed = changes.groupBy("department").agg(F.collect_list(F.struct("m", "n")).alias("changes"))
+    months = listed.withColumn("month", F.explode(F.sequence(first, last, F.expr("interval 1 month"))))
+    return months.select("department", "month", F.aggregate(
+        "changes", F.lit(0).cast("long"),
+        lambda total, e: total + F.when(e["m"] <= F.col("month"), e["n"]).otherwise(F.lit(0))).alias("headcount"))
+
+
+def retention_by_hire_year(df: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per hiring year, how many people stayed at least 1, 2, ... full years, as far as all of them could have.
+
+    People still employed count as staying. ``as_of`` is the reporting day (default today).
+    """
+    today = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    served = (df.where(F.col("hire_date").isNotNull())
+              .groupBy(F.year("hire_date").alias("hire_year"), whole_years(F.col("hire_date"), F.col("exit_date")).alias("served"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("possible", whole_years(F.make_date("hire_year", F.lit(12), F.lit(31)), today)))
+    stays = F.col("served").isNull() | (F.col("served") >= F.col("years"))
+    return (served.where("possible >= 1").withColumn("years", F.explode(F.sequence(F.lit(1), F.col("possible"))))
+            .groupBy("hire_year", "years")
+            .agg(F.sum("n").alias("hired"), F.sum(F.when(stays, F.col("n")).otherwise(F.lit(0))).alias("stayed"))
+            .withColumn("retention", F.col("stayed") / F.col("hired")))
+
+
+def pay_gap_by_job_title(df: DataFrame) -> DataFrame:
+    """Median salary of each gender within a job title, and its ratio to the median of the whole title."""
+    medians = df.rollup("job_title", "gender").agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("employees"),
+        F.median("annual_salary").cast("double").alias("median_salary"))
+    # One row per gender and one for the title: the window sees only these.
+    title = F.max(F.when(F.col("_level") == 1, F.col("median_salary"))).over(Window.partitionBy("job_title"))
+    return (medians.where("_level < 3").withColumn("_title", title).where("_level = 0")
+            .select("job_title", "gender", "employees", "median_salary",
+                    F.try_divide("median_salary", "_title").alias("ratio_to_title")))
+
+
 # --- approximate statistics ------------------------------------------------------------
 
 def approx_department_median_salary(df: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -43,6 +43,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _folder_key(data_dir: str) -> str:
+    """What tells the job folders of one data folder from another's; a URI is the same from every working folder."""
+    return data_dir if "://" in data_dir else os.path.abspath(data_dir)
+
+
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_staged(spark, table_path(data_dir, "staff_export"))
 
@@ -120,7 +125,7 @@ def late_files(spark, data_dir):
 
 def verify_staging(spark, data_dir):
     """Counts per check; the detail rows of every check are kept as report tables."""
-    reports = job_dir(spark, "verify_staging", os.path.abspath(data_dir))
+    reports = job_dir(spark, "verify_staging", _folder_key(data_dir))
     return V.verify_staging(staged(spark, data_dir), report_dir=reports)
 
 
@@ -265,6 +270,18 @@ def headcount_by_month(spark, data_dir):
     return R.headcount_by_month(clean(spark, data_dir), *PERIOD)
 
 
+def headcount_by_department_month(spark, data_dir):
+    return R.headcount_by_department_month(clean(spark, data_dir), *PERIOD)
+
+
+def retention_by_hire_year(spark, data_dir):
+    return R.retention_by_hire_year(clean(spark, data_dir), AS_OF)
+
+
+def pay_gap_by_job_title(spark, data_dir):
+    return R.pay_gap_by_job_title(clean(spark, data_dir))
+
+
 def net_change_by_year(spark, data_dir):
     return R.net_change_by_year(clean(spark, data_dir))
 
@@ -307,7 +324,7 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_export_files(spark, data_dir):
     """Stage the landed files: writes staged rows and the quarantine, returns the staged rows."""
-    out = job_dir(spark, "parse_export_files", os.path.abspath(data_dir))
+    out = job_dir(spark, "parse_export_files", _folder_key(data_dir))
     X.export_records(export_lines(spark, data_dir)).write.mode("overwrite").partitionBy("outcome").parquet(out)
     return X.staged_part(spark.read.schema(X.RECORDS_SCHEMA).parquet(out))
 
@@ -320,22 +337,26 @@ def read_strict_csv(spark, data_dir):
     return X.read_strict_csv(export_lines(spark, data_dir))
 
 
+def misencoded_lines(spark, data_dir):
+    return X.misencoded_lines(export_lines(spark, data_dir))
+
+
 def quarantine_summary(spark, data_dir):
     return X.quarantine_summary(export_lines(spark, data_dir))
 
 
 def load_employees(spark, data_dir):
-    target = posixpath.join(job_dir(spark, "load_employees", os.path.abspath(data_dir)), "employees")
+    target = posixpath.join(job_dir(spark, "load_employees", _folder_key(data_dir)), "employees")
     return T.load_employees(clean(spark, data_dir), target)
 
 
 def upsert_into_master(spark, data_dir):
-    root = posixpath.join(job_dir(spark, "upsert_into_master", os.path.abspath(data_dir)), "employees")
+    root = posixpath.join(job_dir(spark, "upsert_into_master", _folder_key(data_dir)), "employees")
     return T.upsert_into_master(clean(spark, data_dir), root, initial=table_path(data_dir, "staff_master"))
 
 
 def refresh_reports(spark, data_dir):
-    out = job_dir(spark, "refresh_reports", os.path.abspath(data_dir))
+    out = job_dir(spark, "refresh_reports", _folder_key(data_dir))
     return refresh.refresh_reports(export_lines(spark, data_dir), out, AS_OF)
 
 
@@ -354,7 +375,7 @@ EXPORT_LINES_SCHEMA = "source_file string, line_no bigint, raw_line binary, rece
 
 
 def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    root = job_dir(spark, name, os.path.abspath(data_dir))
+    root = job_dir(spark, name, _folder_key(data_dir))
     return posixpath.join(root, "out"), posixpath.join(root, "checkpoint")
 
 
@@ -597,6 +618,32 @@ SELECT m.month,
 FROM m
 """
 
+HEADCOUNT_BY_DEPARTMENT_MONTH_SQL = f"""
+WITH c AS {_CLEAN},
+m AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT department, month, CAST(count_if(coalesce(hire_date <= last_day(month), false)
+         AND (exit_date IS NULL OR exit_date > last_day(month))) AS BIGINT) AS headcount
+FROM c, m GROUP BY department, month
+"""
+
+RETENTION_BY_HIRE_YEAR_SQL = f"""
+WITH c AS (SELECT *, CAST(year(hire_date) AS INTEGER) AS hire_year, {_TENURE.format(e="exit_date", h="hire_date")} AS served
+           FROM {_CLEAN} WHERE hire_date IS NOT NULL)
+SELECT hire_year, CAST(y.years AS INTEGER) AS years, CAST(count(*) AS BIGINT) AS hired,
+       CAST(count_if(exit_date IS NULL OR served >= y.years) AS BIGINT) AS stayed,
+       count_if(exit_date IS NULL OR served >= y.years) / count(*) AS retention
+FROM c JOIN (SELECT unnest(range(1, 200)) AS years) AS y ON y.years <= 2026 - hire_year
+GROUP BY hire_year, y.years
+"""
+
+PAY_GAP_BY_JOB_TITLE_SQL = f"""
+WITH c AS {_CLEAN},
+t AS (SELECT job_title, median(CAST(annual_salary AS DOUBLE)) AS title_median FROM c GROUP BY job_title)
+SELECT job_title, gender, CAST(count(*) AS BIGINT) AS employees, median(CAST(annual_salary AS DOUBLE)) AS median_salary,
+       median(CAST(annual_salary AS DOUBLE)) / any_value(title_median) AS ratio_to_title
+FROM c JOIN t USING (job_title) GROUP BY job_title, gender
+"""
+
 LATEST_SNAPSHOT_PER_EMPLOYEE_SQL = f"""
 SELECT {_REC}, exported_at FROM staff_export WHERE employee_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY exported_at DESC, source_file DESC, line_no DESC) = 1

@@ -200,3 +200,19 @@ def quarantine_summary(lines: DataFrame) -> DataFrame:
     bad = quarantine_bad_lines(lines)
     return bad.groupBy("source_file", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line_no"))
+
+
+def misencoded_lines(lines: DataFrame) -> DataFrame:
+    """Lines sent as UTF-8 instead of ISO-8859-1, as they would be staged and as they were meant.
+
+    A line is reported, once, when it holds bytes above 127 and all of it is well-formed UTF-8.
+    """
+    text = F.col("raw_line").cast("string")
+    utf8 = lines.where(F.is_valid_utf8(text) & (F.char_length(text) < F.octet_length("raw_line")))
+    once = utf8.groupBy("source_file", "line_no").agg(F.min("raw_line").alias("raw_line"))
+
+    def line(decoded: Column) -> Column:
+        return F.regexp_replace(decoded, r"\r\z", "")
+
+    return once.select("source_file", "line_no", line(F.decode("raw_line", "ISO-8859-1")).alias("staged_text"),
+                       line(text).alias("repaired_text"))

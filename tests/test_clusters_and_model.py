@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rowsmith import schemas
 from rowsmith.operators import cleaning as C
+from rowsmith.operators import clusters
 from rowsmith.operators.clusters import connected_components, person_clusters
 from rowsmith.operators.model import evaluate_salary_model, salary_imputation_model
 from rowsmith.plans import jobs
+from rowsmith.workdir import materialize
 from test_cleaning import staged
 
 
@@ -71,3 +73,16 @@ def test_salary_model_beats_the_median_on_the_holdout(spark, sf001):
     predicted = salary_imputation_model(rows)
     assert predicted.count() == rows.where(F.col("annual_salary").isNull()).count()
     assert predicted.where(F.col("predicted_salary").isNull()).count() == 0
+
+
+def test_a_long_chain_is_one_component_within_few_rounds(spark, monkeypatch):
+    ids = list(range(300))
+    random.Random(5).shuffle(ids)
+    links = list(zip(ids, ids[1:]))
+    written = []
+    monkeypatch.setattr(clusters, "materialize", lambda df: written.append(1) or materialize(df))
+    found = clusters.connected_components(
+        spark.createDataFrame([(i,) for i in ids], "id int"),
+        spark.createDataFrame(links + [(b, a) for a, b in links], "src int, dst int")).collect()
+    assert len(found) == 300 and {r.component for r in found} == {0}
+    assert len(written) <= 30

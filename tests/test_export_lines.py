@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from helpers import bag
-from rowsmith.sources.export_lines import parse_export_files, quarantine_bad_lines, read_strict_csv
+from rowsmith.sources.export_lines import misencoded_lines, parse_export_files, quarantine_bad_lines, read_strict_csv
 
 _INT = re.compile(r"[+-]?[0-9]+")
 
@@ -177,3 +177,18 @@ def test_a_stray_quote_in_a_long_file_is_one_bad_record(spark):
     rows = [("f.csv", k, bytearray(('"' if k == 2 else "").encode() + line.encode()), None) for k in range(1, 60_001)]
     lines = spark.createDataFrame(rows, "source_file string, line_no long, raw_line binary, received_at timestamp")
     assert [(r.line_no, r.reason) for r in quarantine_bad_lines(lines).select("line_no", "reason").collect()] == [(2, "unclosed_quote")]
+
+
+def test_misencoded_lines_match_a_direct_reading(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
+    expected = set()
+    for row in lines.collect():
+        raw = bytes(row.raw_line)
+        try:
+            meant = raw.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        if not raw.isascii():
+            expected.add((row.source_file, row.line_no, raw.decode("latin-1").removesuffix("\r"), meant.removesuffix("\r")))
+    got = [tuple(r) for r in misencoded_lines(lines).collect()]
+    assert expected and len(got) == len(expected) and set(got) == expected

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from helpers import bag
+from rowsmith.plans import jobs
 from rowsmith.operators.features import employee_features
 from rowsmith.operators.reports import department_stats, monthly_hires
 from rowsmith.plans.employees import clean_employees
@@ -26,3 +27,9 @@ def test_refresh_matches_steps_and_reruns_the_same(spark, sf0001, tmp_path):
     assert bag(spark.read.parquet(os.path.join(out, "employees")).collect()) == employees_before
     records = spark.read.parquet(os.path.join(out, "records"))
     assert records.where("outcome = 'quarantine'").count() > 0
+
+
+def test_progress_of_a_uri_folder_is_found_from_any_working_folder(spark, tmp_path, monkeypatch):
+    here = jobs._stream_dirs(spark, "job", "s3://hr/data")
+    monkeypatch.chdir(tmp_path)
+    assert jobs._stream_dirs(spark, "job", "s3://hr/data") == here
