@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowsmith.llm.decontaminate import phrase_finder
 from rowsmith.llm.exact_dedup import drop_exact_duplicates
 from rowsmith.llm.ngram_join import near_duplicates
-from rowsmith.llm.quality import fit_quality
+from rowsmith.llm.quality import drop_low_quality
 from rowsmith.llm.queries import tokenizer_file
 from rowsmith.llm.sentencepieces import encode_documents
 from rowsmith.workdir import materialize
@@ -23,7 +23,7 @@ from rowsmith.workdir import materialize
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that look unlike those labelled good."""
     trusted = spark.read.parquet(posixpath.join(data_dir, "labels.parquet")).where("quality = 1")
-    return fit_quality(docs, trusted).judge(docs).where("not _rejected").select(docs.columns)
+    return drop_low_quality(docs, trusted)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

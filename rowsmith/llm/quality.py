@@ -1,13 +1,16 @@
-"""Text quality by the perplexity of a modified Kneser-Ney n-gram model of trusted text.
+"""Text quality by the perplexity of a modified Kneser-Ney model of trusted text.
 
-Texts are read as sequences of 64 symbols (letters, capitals as one class, digits, marks, groups of other
-bytes), so junk such as shouting, symbol noise and word lists looks unlike prose in any language, however rare
-its words are. Every task counts the symbol 4-grams of its trusted texts; the counts are shuffled by n-gram,
-and joins of the counts of each order with those of the next give interpolated probabilities. The number of
-possible n-grams bounds the finished model (64**4 entries), so it is broadcast to score all documents in place.
+The model is of pairs of words as written, with their case and marks. Every text is read as a ring: a boundary,
+its words, and the boundary again. Tasks count the pairs of their trusted texts, and joins of the pair counts with
+those of single words give interpolated probabilities.
 
-There are two models, each from half of the trusted documents, and a document is scored by the one that has
-not seen it. A language's threshold is a high quantile of the perplexities of its trusted documents.
+The log-probability of a text is a sum of one weight for each of its words and one for each of its pairs that the
+model knows, so documents are scored by a join of their words and pairs with the table of weights, which grows with
+the corpus. Two things of fixed size go to every task first: the weights of the most frequent entries, which would be
+hot keys of the join, and a bit map of the others, so most pairs that the model doesn't know are never shuffled.
+
+There are two models, each from half of the trusted texts, and a text is scored by the one that has not seen it.
+A language's threshold is a high quantile of the perplexities of its trusted documents.
 """
 
 from __future__ import annotations
@@ -19,213 +22,225 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.words import text_chunks
+from rowsmith.llm.words import WRITTEN, find_words, text_chunks
 from rowsmith.workdir import materialize, release
 
-ORDER = 4
-BITS = 6  # of one symbol
 # A document is rejected if its perplexity is above this quantile of its language's trusted documents ...
 TRUSTED_QUANTILE = 0.99
 # ... by more than this factor, which leaves room for documents unlike any trusted one but clean.
 TOLERANCE = 1.25
+# Size of what every task holds: weights of frequent entries, and bits that tell which others may exist.
+FREQUENT_ENTRIES = 1 << 20
+FILTER_BITS = 1 << 28
+
+_BOUNDARY = np.uint64(0x5851F42D4C957F2D)
+_HALF_KEYS = (0x14057B7EF767814F, 0x2545F4914F6CDD1D)
+
+
+def _rings(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, second, text) of each pair of neighbours in the texts' rings; a text without words has none."""
+    words = find_words(raws, WRITTEN)
+    full = np.flatnonzero(words.counts)
+    counts = words.counts[full]
+    begins = np.cumsum(counts) - counts
+    first = np.insert(words.hashes, begins, _BOUNDARY)
+    second = np.insert(words.hashes, begins + counts, _BOUNDARY)
+    return first, second, np.repeat(full, counts + 1)
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return ((first << np.uint64(1)) | (first >> np.uint64(63))) ^ second
+
+
+def _pair_key() -> Column:
+    return F.shiftleft("first", 1).bitwiseOR(F.shiftrightunsigned("first", 63)).bitwiseXOR(F.col("second"))
 
-_MARKS = b"\n.,;:!?'\"()-|%*#$&@/_=+<>[]{}\\~^`"
-
-
-def _symbol_table() -> np.ndarray:
-    """Symbol of each byte: 0 text boundary, 1 space, 2 capital, 3 digit, 4-29 letters, marks, then other bytes."""
-    table = np.zeros(256, dtype=np.uint32)
-    first_mark, last = 30, 63
-    for k in range(256):
-        c = bytes([k])
-        if c.islower():
-            table[k] = 4 + k - ord("a")
-        elif c.isupper():
-            table[k] = 2
-        elif c.isdigit():
-            table[k] = 3
-        elif c in _MARKS:
-            table[k] = first_mark + min(_MARKS.index(c), 17)
-        elif k < 0x80:
-            table[k] = 1
-        else:
-            table[k] = 48 + (k & 15)
-    assert table.max() <= last
-    return table
-
-
-_SYMBOLS = _symbol_table()
-
-
-def _grams(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-gram that ends at each byte of the texts, and the number of bytes of each text."""
-    lead = ORDER - 1  # text boundaries before each text
-    lengths = np.array([len(raw) for raw in raws], dtype=np.int64)
-    data = np.frombuffer(b"".join(bytes(lead) + raw for raw in raws), dtype=np.uint8)
-    inside = np.ones(len(data), dtype=bool)
-    begins = np.cumsum(lengths + lead) - lengths - lead
-    inside[(begins[:, None] + np.arange(lead)).ravel()] = False
-    symbols = np.where(inside, _SYMBOLS[data], np.uint32(0))
-    grams = symbols.copy()
-    for back in range(1, ORDER):
-        grams[back:] |= symbols[:-back] << np.uint32(BITS * back)
-    return grams[inside], lengths
-
-
-def _half() -> Column:
-    return F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("half")), F.lit(2)).cast("int")
+
+def _tag() -> Column:
+    """Tells texts of the same doc_id apart."""
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+
+
+def _half(tag: Column) -> Column:
+    return F.pmod(tag, F.lit(2)).cast("int")
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    totals = [np.zeros(0, np.uint32), np.zeros(0, np.int64)], [np.zeros(0, np.uint32), np.zeros(0, np.int64)]
     for batch in batches:
         for half in (0, 1):
             for raws in text_chunks(batch["text"][batch["half"] == half]):
-                grams, counts = np.unique(_grams(raws)[0], return_counts=True)
-                known, held = totals[half]
-                both, at = np.unique(np.concatenate([known, grams]), return_inverse=True)
-                totals[half][:] = both, np.bincount(at, np.concatenate([held, counts])).astype(np.int64)
-    for half, (grams, counts) in enumerate(totals):
-        yield pd.DataFrame({"half": half, "gram": grams.astype(np.int64), "n": counts})
+                first, second, _ = _rings(raws)
+                _, at, counts = np.unique(_pair_keys(first, second), return_index=True, return_counts=True)
+                yield pd.DataFrame({"half": half, "first": first[at].view(np.int64), "second": second[at].view(np.int64), "n": counts})
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
-    """The three modified Kneser-Ney discounts of each half from its counts of counts (1 if a count is missing)."""
+def _discounted(counts: DataFrame) -> DataFrame:
+    """``counts`` with the modified Kneser-Ney discount of each row, from its half's counts of counts."""
     of = lambda k: F.sum((F.col("n") == k).cast("double"))
     totals = counts.groupBy("half").agg(*[of(k).alias(f"n{k}") for k in (1, 2, 3, 4)])
     base = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
     cut = lambda k: F.greatest(F.lit(0.1), F.least(F.lit(float(k)), F.coalesce(
         k - (k + 1) * base * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")), F.lit(0.5 * k))))
-    return totals.select("half", *[cut(k).alias(f"d{k}") for k in (1, 2, 3)])
+    cuts = totals.select("half", *[cut(k).alias(f"d{k}") for k in (1, 2, 3)])
+    return counts.join(F.broadcast(cuts), "half").withColumn(
+        "cut", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))).drop("d1", "d2", "d3")
 
 
-def _model(counts: DataFrame) -> DataFrame:
-    """(half, size, gram, p, rest): probability of each seen n-gram and the share its context leaves to shorter ones.
+def _weights(pairs: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """(key, weight, n) of all words and pairs, and the log-probability of an unknown word in each half.
 
-    ``rest`` belongs to the n-gram as a context of the next longer order.
+    With c the count of a pair, d its discount, r the sum of discounts of the pairs that begin with the same word
+    and q the probability of the second word alone, the pair is 1 + (c - d) / (r q) times as likely as if unknown.
     """
-    levels = {ORDER: counts}
-    for size in range(ORDER - 1, 0, -1):
-        # Below the top, an n-gram counts once for each symbol seen before it.
-        levels[size] = levels[size + 1].groupBy("half", F.col("gram").bitwiseAND((1 << BITS * size) - 1).alias("gram")).agg(
-            F.count("*").alias("n"))
-    lower, out = None, []
-    for size in range(1, ORDER + 1):
-        discounted = levels[size].join(F.broadcast(_discounts(levels[size])), "half").withColumn(
-            "cut", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
-        context = F.shiftright("gram", BITS)
-        contexts = discounted.groupBy("half", context.alias("context")).agg(
-            F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("rest"))
-        joined = discounted.withColumn("context", context).join(contexts, ["half", "context"])
-        if lower is None:
-            shorter = joined.withColumn("p_lower", F.lit(1.0 / (1 << BITS)))
-        else:
-            shorter = joined.withColumn("tail", F.col("gram").bitwiseAND((1 << BITS * (size - 1)) - 1)).join(
-                lower.select("half", F.col("gram").alias("tail"), F.col("p").alias("p_lower")), ["half", "tail"])
-        lower = materialize(shorter.select(
-            "half", F.lit(size).alias("size"), "gram", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("rest") * F.col("p_lower")).alias("p")))
-        out.append((lower, materialize(contexts.select("half", F.lit(size - 1).alias("size"), F.col("context").alias("gram"), "rest"))))
-    model = None
-    for seen, rests in out:
-        rows = seen.select("half", "size", "gram", "p", F.lit(None).cast("double").alias("rest")).unionByName(
-            rests.select("half", "size", "gram", F.lit(None).cast("double").alias("p"), "rest"))
-        model = rows if model is None else model.unionByName(rows)
-    return model
-
-
-class _Scorer:
-    """Log-probability of every possible 4-gram, filled in from the seen ones order by order."""
-
-    def __init__(self, model: pd.DataFrame) -> None:
-        self.model, self.tables = model, None
-
-    def __getstate__(self) -> dict:
-        return {"model": self.model, "tables": None}
-
-    def table(self, half: int) -> np.ndarray:
-        if self.tables is None:
-            self.tables = [self._fill(self.model[self.model["half"] == k]) for k in (0, 1)]
-        return self.tables[half]
-
-    @staticmethod
-    def _fill(model: pd.DataFrame) -> np.ndarray:
-        p = np.full(1, 1.0 / (1 << BITS), dtype=np.float32)
-        for size in range(1, ORDER + 1):
-            rests = model[(model["size"] == size - 1) & model["rest"].notna()]
-            rest = np.ones(1 << BITS * (size - 1), dtype=np.float32)
-            rest[rests["gram"].to_numpy()] = rests["rest"]
-            # An unseen n-gram has its context's share of the probability of the one without its first symbol.
-            p = np.tile(p, 1 << BITS) if size > 1 else np.repeat(p, 1 << BITS)
-            p.reshape(-1, 1 << BITS)[:] *= rest[:, None]
-            seen = model[(model["size"] == size) & model["p"].notna()]
-            p[seen["gram"].to_numpy()] = seen["p"]
-        return np.log(p)
-
-
-def _trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    pairs = _discounted(pairs)
+    # A word alone counts once for each word seen before it.
+    words = _discounted(pairs.groupBy("half", F.col("second").alias("word")).agg(F.count("*").alias("n"), F.sum("n").alias("uses")))
+    begun = pairs.groupBy("half", F.col("first").alias("word")).agg(F.sum("cut").alias("rest"), F.sum("n").alias("total"))
+    words = materialize(words.join(begun, ["half", "word"]))
+    halves = words.groupBy("half").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n") / (F.count("*") + 1)).alias("unknown"))
+    alone = materialize(words.join(F.broadcast(halves), "half").withColumn("p", (F.col("n") - F.col("cut")) / F.col("all") + F.col("unknown")))
+    known_pairs = (pairs.join(alone.select("half", F.col("word").alias("first"), "rest"), ["half", "first"])
+                   .join(alone.select("half", F.col("word").alias("second"), "p"), ["half", "second"]))
+    of_half = F.when(F.col("half") == 0, F.lit(_signed(_HALF_KEYS[0]))).otherwise(F.lit(_signed(_HALF_KEYS[1])))
+    weights = materialize(
+        known_pairs.select(_pair_key().bitwiseXOR(of_half).alias("key"), F.log1p((F.col("n") - F.col("cut")) / (F.col("rest") * F.col("p"))).alias("weight"), "n")
+        .unionByName(alone.select(F.col("word").bitwiseXOR(of_half).alias("key"),
+                                  (F.log(F.col("p") / F.col("unknown")) + F.log(F.col("rest") / F.col("total"))).alias("weight"), F.col("uses").alias("n"))))
+    unknown = {r["half"]: float(np.log(r["unknown"])) for r in halves.collect()}
+    release(words)
+    release(alone)
+    return weights, unknown
+
+
+def _signed(key: int) -> int:
+    return key - (1 << 64) if key >> 63 else key
+
+
+class _Known:
+    """What every task holds of the model."""
+
+    def __init__(self, frequent: pd.DataFrame, bits: pd.DataFrame, unknown: dict[int, float], filter_bits: int) -> None:
+        keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        # A last entry that no key exceeds keeps every search inside the table.
+        self.keys = np.append(keys[order], np.uint64(0xFFFFFFFFFFFFFFFF))
+        self.weights = np.append(frequent["weight"].to_numpy(np.float64)[order], 0.0)
+        self.bits = np.zeros(filter_bits // 64, dtype=np.int64)
+        self.bits[bits["place"].to_numpy(np.int64)] = bits["mask"].to_numpy(np.int64)
+        self.unknown = unknown
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight of each key (0 if it is not a frequent one), and which keys the rest of the model may have."""
+        at = np.searchsorted(self.keys, keys)
+        found = self.keys[at] == keys
+        place = (keys & np.uint64(len(self.bits) * 64 - 1)).astype(np.int64)
+        return np.where(found, self.weights[at], 0.0), ~found & ((self.bits[place >> 6] >> (place & 63)) & 1 == 1)
+
+
+def _known(weights: DataFrame, unknown: dict[int, float], entries: int, filter_bits: int) -> tuple[_Known, DataFrame]:
+    """What tasks hold, and the other weights."""
+    level = F.floor(4 * F.log2("n")).cast("int")
+    total, least = 0, 1 << 30
+    # At most four levels for each bit of a count.
+    for row in weights.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > entries:
+            break
+        least = row["level"]
+    rare = weights.where(level < least).select("key", "weight")
+    place = F.col("key").bitwiseAND(filter_bits - 1)
+    bits = rare.groupBy(F.shiftright(place, 6).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("mask"))
+    return _Known(weights.where(level >= least).select("key", "weight").toPandas(), bits.toPandas(), unknown, filter_bits), rare
+
+
+def _ask(batches: Iterator[pd.DataFrame], known: _Known) -> Iterator[pd.DataFrame]:
+    """A row per document with what is known of it here, then a row per key to look up in the rest of the model."""
+    for batch in batches:
+        for half in (0, 1):
+            part = batch[batch["half"] == half]
+            other, done = 1 - half, 0
+            for raws in text_chunks(part["text"]):
+                ids, tags = (part[c].iloc[done : done + len(raws)] for c in ("doc_id", "tag"))
+                done += len(raws)
+                first, second, owner = _rings(raws)
+                size = np.bincount(owner, minlength=len(raws))
+                sums = size * known.unknown.get(other, 0.0)
+                asked = []
+                for keys in (second, _pair_keys(first, second)):
+                    keys = keys ^ np.uint64(_HALF_KEYS[other])
+                    weights, open_ = known.look_up(keys)
+                    sums = sums + np.bincount(owner, weights, minlength=len(raws))
+                    asked.append((owner[open_], keys[open_]))
+                owners, keys = (np.concatenate(x) for x in zip(*asked))
+                order = np.lexsort((keys, owners))
+                owners, keys = owners[order], keys[order]
+                new = np.ones(len(keys), dtype=bool)
+                new[1:] = (owners[1:] != owners[:-1]) | (keys[1:] != keys[:-1])
+                starts = np.flatnonzero(new)
+                none = np.zeros(len(starts))
+                at = np.concatenate([np.arange(len(raws)), owners[starts]])
+                yield pd.DataFrame({
+                    "doc_id": ids.array[at], "tag": tags.to_numpy()[at],
+                    # A document's own row needs no weight; its tag spreads such rows over the join.
+                    "key": np.concatenate([tags.to_numpy(), keys[starts].view(np.int64)]),
+                    "times": np.concatenate([np.zeros(len(raws), np.int64), np.diff(np.append(starts, len(keys)))]),
+                    "known": np.concatenate([sums, none]), "size": np.concatenate([size, none.astype(np.int64)])})
+
+
+def _perplexities(docs: DataFrame, trusted: DataFrame, entries: int, filter_bits: int) -> DataFrame:
+    """(doc_id, tag, perplexity) of every different document; null for a text without words."""
     # Trusted ids grow with the corpus, so they are merged with the texts and never broadcast.
-    return docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi").select(_half().alias("half"), "text")
-
-
-class QualityModel:
-    """Perplexity as a column, and the threshold of each language."""
-
-    def __init__(self, docs: DataFrame, trusted: DataFrame, quantile: float, tolerance: float) -> None:
-        trusted = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
-        counts = materialize(_trusted_texts(docs, trusted).mapInPandas(_count, "half int, gram long, n long")
-                             .groupBy("half", "gram").agg(F.sum("n").alias("n")))
-        # At most 64**4 n-grams exist; texts use a small part of them.
-        self._scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(_model(counts).toPandas()))
-        release(counts)
-        scored = docs.select("doc_id", "lang", self.perplexity().alias("perplexity")).join(trusted.hint("merge"), "doc_id", "left_semi")
-        high = F.percentile_approx("perplexity", quantile, 10_000) * tolerance
-        self.thresholds = materialize(scored.groupBy("lang").agg(high.alias("limit")))
-        self.fallback = self.thresholds.agg(F.max("limit")).first()[0]
-
-    def perplexity(self) -> Column:
-        """Of the columns text and doc_id; null for an empty text. A document is scored by the model of the other half."""
-        scorer = self._scorer
-
-        @F.pandas_udf("double")
-        def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-            for texts, halves in batches:
-                out = np.full(len(texts), np.nan)
-                for half in (0, 1):
-                    places = np.flatnonzero(halves == half)
-                    done = 0
-                    for raws in text_chunks(texts.iloc[places]):
-                        grams, lengths = _grams(raws)
-                        sums = np.concatenate([[0.0], np.cumsum(scorer.value.table(1 - half)[grams], dtype=np.float64)])
-                        ends = np.cumsum(lengths)
-                        out[places[done : done + len(raws)]] = np.exp((sums[ends - lengths] - sums[ends]) / np.where(lengths, lengths, np.nan))
-                        done += len(raws)
-                yield pd.Series(out)
-
-        return F.nanvl(score(F.col("text").cast("string"), _half()), F.lit(None))
-
-    def judge(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with the columns _perplexity, _threshold and _rejected."""
-        limits = F.broadcast(self.thresholds.select(F.col("lang").alias("_lang"), "limit"))
-        return (docs.withColumn("_perplexity", self.perplexity())
-                .join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-                .withColumn("_threshold", F.coalesce("limit", F.lit(self.fallback).cast("double")))
-                .withColumn("_rejected", F.coalesce(F.col("_perplexity") > F.col("_threshold"), F.col("_perplexity").isNull()))
-                .drop("_lang", "limit"))
-
-
-def fit_quality(docs: DataFrame, trusted: DataFrame, quantile: float = TRUSTED_QUANTILE, tolerance: float = TOLERANCE) -> QualityModel:
-    """Fit the model to the documents of ``docs`` (doc_id, text, lang) whose doc_id is in ``trusted``."""
-    return QualityModel(docs, trusted, quantile, tolerance)
-
-
-def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = TRUSTED_QUANTILE, tolerance: float = TOLERANCE) -> DataFrame:
+    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi").select(_half(_tag()).alias("half"), "text")
+    pairs = materialize(texts.mapInPandas(_count, "half int, first long, second long, n long")
+                        .groupBy("half", "first", "second").agg(F.sum("n").alias("n")))
+    weights, unknown = _weights(pairs)
+    release(pairs)
+    held, rare = _known(weights, unknown, entries, filter_bits)
+    known = docs.sparkSession.sparkContext.broadcast(held)
+    asked = docs.select("doc_id", _tag().alias("tag"), _half(_tag()).alias("half"), "text").mapInPandas(
+        lambda batches: _ask(batches, known.value), "doc_id long, tag long, key long, times long, known double, size long")
+    # Repeated rows add to both sums alike, so the mean stays that of one.
+    log_p = F.sum(F.col("known") + F.col("times") * F.coalesce("weight", F.lit(0.0)))
+    scored = materialize(asked.join(rare.hint("merge"), "key", "left").groupBy("doc_id", "tag").agg(
+        F.exp(-F.try_divide(log_p, F.sum("size"))).alias("perplexity")))
+    release(weights)
+    return scored
+
+
+def score_quality(
+    docs: DataFrame, trusted: DataFrame, quantile: float = TRUSTED_QUANTILE, tolerance: float = TOLERANCE,
+    frequent_entries: int = FREQUENT_ENTRIES, filter_bits: int = FILTER_BITS,
+) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, rejected) for every row of ``docs`` (doc_id, text, lang, other columns).
 
     ``trusted`` lists the doc_id of documents known to be good. ``threshold`` is the quantile of their
     perplexities in the same language (a missing language is one of its own), times the tolerance; a language
-    without trusted documents has the highest threshold of the others. An empty or missing text has no
-    perplexity and is rejected. Without any trusted text there is no threshold and nothing else is rejected.
+    without trusted documents has the highest threshold of the others. A text without words (null, empty, only
+    white space) has no perplexity and is rejected. Without any trusted text nothing else is rejected.
+    ``frequent_entries`` and ``filter_bits`` (a power of two) bound the memory of a task and change no result.
     """
+    return _judged(docs, trusted, quantile, tolerance, frequent_entries, filter_bits).drop("tag")
+
+
+def _judged(docs: DataFrame, trusted: DataFrame, quantile: float, tolerance: float, entries: int, filter_bits: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    return fit_quality(docs, trusted, quantile, tolerance).judge(docs).select(
-        "doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_threshold").alias("threshold"), F.col("_rejected").alias("rejected"))
+    trusted = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
+    scores = _perplexities(docs, trusted, entries, filter_bits).select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), "perplexity")
+    scored = materialize(docs.select("doc_id", "lang", _tag().alias("tag")).join(
+        scores.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag")), "left").drop("_id", "_tag"))
+    thresholds = materialize(scored.join(trusted.hint("merge"), "doc_id", "left_semi").groupBy(F.col("lang").alias("_lang")).agg(
+        (F.percentile_approx("perplexity", quantile, 10_000) * tolerance).alias("limit")))
+    highest = thresholds.agg(F.max("limit")).first()[0]
+    threshold = F.coalesce("limit", F.lit(highest).cast("double"))
+    return scored.join(F.broadcast(thresholds), F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
+        "doc_id", "tag", "lang", "perplexity", threshold.alias("threshold"),
+        F.coalesce(F.col("perplexity") > threshold, F.col("perplexity").isNull()).alias("rejected"))
+
+
+def drop_low_quality(docs: DataFrame, trusted: DataFrame, quantile: float = TRUSTED_QUANTILE, tolerance: float = TOLERANCE) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` does not reject."""
+    bad = _judged(docs, trusted, quantile, tolerance, FREQUENT_ENTRIES, FILTER_BITS).where("rejected").select(
+        F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("lang").alias("_lang")).distinct()
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (_tag() == F.col("_tag"))
+            & F.col("lang").cast("string").eqNullSafe(F.col("_lang")))
+    return docs.join(bad.hint("merge"), same, "left_anti")

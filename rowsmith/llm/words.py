@@ -26,6 +26,18 @@ _IN_WORD = (
     _UPPER | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | (_BYTES >= 0x80)
 )
 
+
+class Alphabet(NamedTuple):
+    """Which bytes belong to words, and what each byte counts as."""
+
+    inside: np.ndarray
+    folded: np.ndarray
+
+
+WORDS = Alphabet(_IN_WORD, _LOWERED)
+# Words as written: everything between white space, with case and marks.
+WRITTEN = Alphabet(_BYTES > 0x20, _BYTES)
+
 # Bytes handled by one round of array operations; longer texts go in a round of their own.
 CHUNK_BYTES = 1 << 20
 
@@ -86,18 +98,18 @@ class Words(NamedTuple):
     counts: np.ndarray  # words in each text
 
 
-def find_words(raws: list[bytes]) -> Words:
+def find_words(raws: list[bytes], alphabet: Alphabet = WORDS) -> Words:
     """All words of the texts. A text far over the chunk size is cut between words and done in pieces."""
     if len(raws) == 1 and len(raws[0]) > 2 * CHUNK_BYTES:
-        return _in_pieces(raws[0])
+        return _in_pieces(raws[0], alphabet)
     data = np.frombuffer(b"\n".join([*raws, b""]), dtype=np.uint8)
-    inside = _IN_WORD[data]
+    inside = alphabet.inside[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if len(data) and inside[0]:
         edges = np.concatenate([[0], edges])
     starts, ends = edges[0::2], edges[1::2]
     up, down = _TABLE.upto(len(data) + 1)
-    sums = np.cumsum((_LOWERED[data].astype(_U) + _U(1)) * up[: len(data)], dtype=_U)
+    sums = np.cumsum((alphabet.folded[data].astype(_U) + _U(1)) * up[: len(data)], dtype=_U)
     before = np.where(starts > 0, sums[starts - 1], _U(0))
     hashes = mix((sums[ends - 1] - before) * down[starts])
     text_ends = np.cumsum([len(raw) + 1 for raw in raws])
@@ -106,26 +118,26 @@ def find_words(raws: list[bytes]) -> Words:
     return Words(hashes, starts - begins, ends - begins, counts)
 
 
-def _in_pieces(raw: bytes) -> Words:
+def _in_pieces(raw: bytes, alphabet: Alphabet) -> Words:
     parts, at = [], 0
     while at < len(raw):
         end = min(at + CHUNK_BYTES, len(raw))
-        while end < len(raw) and _IN_WORD[raw[end]]:
+        while end < len(raw) and alphabet.inside[raw[end]]:
             end += 1
-        found = find_words([raw[at:end]]) if end - at <= 2 * CHUNK_BYTES else _one_long_word(raw, at, end)
+        found = find_words([raw[at:end]], alphabet) if end - at <= 2 * CHUNK_BYTES else _one_long_word(raw, at, end, alphabet)
         parts.append((found.hashes, found.starts + at, found.ends + at))
         at = end
     hashes, starts, ends = (np.concatenate(x) for x in zip(*parts))
     return Words(hashes, starts, ends, np.array([len(hashes)]))
 
 
-def _one_long_word(raw: bytes, at: int, end: int) -> Words:
+def _one_long_word(raw: bytes, at: int, end: int, alphabet: Alphabet) -> Words:
     """A stretch that ends in a word of over a chunk: that word is hashed as bytes."""
     start = end
-    while start > at and _IN_WORD[raw[start - 1]]:
+    while start > at and alphabet.inside[raw[start - 1]]:
         start -= 1
-    head = find_words([raw[at:start]])
-    digest = hashlib.blake2b(raw[start:end].lower(), digest_size=8).digest()
+    head = find_words([raw[at:start]], alphabet)
+    digest = hashlib.blake2b(raw[start:end].translate(alphabet.folded.tobytes()), digest_size=8).digest()
     return Words(np.append(head.hashes, np.frombuffer(digest, dtype=_U)), np.append(head.starts, start - at),
                  np.append(head.ends, end - at), head.counts + 1)
 

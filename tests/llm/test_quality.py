@@ -1,22 +1,56 @@
-"""The quality model: a proper probability distribution that tells labelled junk from prose."""
+"""The quality model: equal to a direct computation of its definition, and able to tell labelled junk from prose."""
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.llm import quality
 
 
-def test_probabilities_of_every_context_sum_to_one(spark, documents):
-    docs = documents([(k, f"Some plain text, number {k}. It was told {k * 7} times!") for k in range(40)])
-    counts = (docs.select(quality._half().alias("half"), "text")
-              .mapInPandas(quality._count, "half int, gram long, n long").groupBy("half", "gram").agg(F.sum("n").alias("n")))
-    scorer = quality._Scorer(quality._model(counts).toPandas())
-    for half in (0, 1):
-        assert np.allclose(np.exp(scorer.table(half)).reshape(-1, 64).sum(axis=1, dtype=np.float64), 1, atol=1e-3)
+def _discounts(counts):
+    n = [sum(c == k for c in counts) for k in range(5)]
+    base = n[1] / (n[1] + 2 * n[2]) if n[1] + n[2] else None
+    cut = lambda k: 0.5 * k if base is None or not n[k] else k - (k + 1) * base * n[k + 1] / n[k]
+    return [max(0.1, min(k, cut(k))) for k in (1, 2, 3)]
+
+
+def _direct(trusted, text):
+    """Perplexity of ``text`` by the textbook formula of interpolated probabilities."""
+    ring = lambda t: list(zip([None, *t.split()], [*t.split(), None]))
+    pairs = Counter(p for t in trusted for p in ring(t))
+    d2 = _discounts(pairs.values())
+    alone = Counter(second for _, second in pairs)
+    d1 = _discounts(alone.values())
+    cut = lambda d, n: d[min(n, 3) - 1]
+    spare = sum(cut(d1, n) for n in alone.values()) / len(pairs) / (len(alone) + 1)
+    p = lambda w: (alone[w] - cut(d1, alone[w])) / len(pairs) + spare if w in alone else spare
+    total = 0.0
+    for first, second in ring(text):
+        after = {b: n for (a, b), n in pairs.items() if a == first}
+        uses = sum(after.values())
+        seen = (after[second] - cut(d2, after[second])) / uses if second in after else 0.0
+        rest = sum(cut(d2, n) for n in after.values()) / uses if after else 1.0
+        total += math.log(seen + rest * p(second))
+    return math.exp(-total / len(ring(text)))
+
+
+@pytest.mark.parametrize("frequent", [0, 20, 1 << 20])
+def test_equals_the_direct_formula(spark, documents, frequent):
+    words = "the a dog cat sees hears old tree, runs. Then".split()
+    texts = [" ".join(words[(k * k + j * (k % 7 + 1) + j // 3) % 10] for j in range(4 + k % 9)) for k in range(60)]
+    texts += ["NEW!! words the dog", "the the the the"]
+    docs = documents(list(enumerate(texts)))
+    halves = {r.doc_id: r.half for r in docs.select("doc_id", quality._half(quality._tag()).alias("half")).collect()}
+    got = quality.score_quality(docs, docs.where("doc_id < 60"), frequent_entries=frequent, filter_bits=1 << 10).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        trusted = [t for k, t in enumerate(texts[:60]) if halves[k] != halves[row.doc_id]]
+        assert row.perplexity == pytest.approx(_direct(trusted, texts[row.doc_id]), rel=1e-6)
 
 
 def test_separates_labelled_documents(spark, data_root):
@@ -24,6 +58,7 @@ def test_separates_labelled_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_quality(docs, labels.where("quality = 1")).join(labels, "doc_id")
     share = {r.quality: r.share for r in scored.groupBy("quality").agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    print(share)
     assert share[1] < 0.02 and share[0] > 0.7
 
 
@@ -36,3 +71,5 @@ def test_odd_rows(spark, documents):
     got = quality.score_quality(docs, trusted).collect()
     assert len(got) == 6 and {r.doc_id for r in got if r.rejected} >= {1, 2}
     assert quality.score_quality(documents([]), none).count() == 0
+    kept = quality.drop_low_quality(docs, none)
+    assert kept.columns == docs.columns and kept.count() == 4
