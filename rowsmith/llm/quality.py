@@ -1,13 +1,13 @@
-"""Text quality by the perplexity of a modified Kneser-Ney model of trusted text.
+"""Text quality by the perplexity of a modified Kneser-Ney n-gram model of trusted text.
 
-The model is of pairs of words as written, with their case and marks. Every text is read as a ring: a boundary,
-its words, and the boundary again. Tasks count the pairs of their trusted texts, and joins of the pair counts with
-those of single words give interpolated probabilities.
+The n-grams are of bytes, so that junk such as shouting, symbol noise and word lists looks unlike prose in any
+language, however rare its words are. Tasks count the n-grams of their trusted texts, and joins of the counts of each
+length with those of the next give interpolated probabilities.
 
-The log-probability of a text is a sum of one weight for each of its words and one for each of its pairs that the
-model knows, so documents are scored by a join of their words and pairs with the table of weights, which grows with
-the corpus. Two things of fixed size go to every task first: the weights of the most frequent entries, which would be
-hot keys of the join, and a bit map of the others, so most pairs that the model doesn't know are never shuffled.
+The log-probability of a text is a sum of one weight for each n-gram and context that the model knows, so documents
+are scored by a join with the table of weights, which grows with the corpus. Two things of fixed size go to every
+task first: the weights of the most frequent entries, which would be hot keys of the join, and a bit map of the
+others, so that little is shuffled for n-grams that the model doesn't know.
 
 There are two models, each from half of the trusted texts, and a text is scored by the one that has not seen it.
 A language's threshold is a high quantile of the perplexities of its trusted documents.
@@ -21,39 +21,47 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from rowsmith.llm.words import WRITTEN, find_words, text_chunks
+from rowsmith.llm.words import mix, text_chunks
 from rowsmith.workdir import materialize, release
 
+ORDER = 5  # bytes of the longest n-grams
 # A document is rejected if its perplexity is above this quantile of its language's trusted documents ...
 TRUSTED_QUANTILE = 0.99
 # ... by more than this factor, which leaves room for documents unlike any trusted one but clean.
 TOLERANCE = 1.25
 # Size of what every task holds: weights of frequent entries, and bits that tell which others may exist.
-FREQUENT_ENTRIES = 1 << 20
-FILTER_BITS = 1 << 28
+FREQUENT_ENTRIES = 1 << 19
+FILTER_BITS = 1 << 26
 
-_BOUNDARY = np.uint64(0x5851F42D4C957F2D)
-_HALF_KEYS = (0x14057B7EF767814F, 0x2545F4914F6CDD1D)
 
+def _grams(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte of the texts, zeros standing before a text, and the bytes of each text."""
+    lead = ORDER - 1
+    lengths = np.array([len(raw) for raw in raws], dtype=np.int64)
+    data = np.frombuffer(b"".join(bytes(lead) + raw for raw in raws), dtype=np.uint8).astype(np.int64)
+    inside = np.ones(len(data), dtype=bool)
+    begins = np.cumsum(lengths + lead) - lengths - lead
+    inside[(begins[:, None] + np.arange(lead)).ravel()] = False
+    grams = data.copy()
+    for back in range(1, ORDER):
+        grams[back:] |= data[:-back] << 8 * back
+    return grams[inside], lengths
 
-def _rings(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first, second, text) of each pair of neighbours in the texts' rings; a text without words has none."""
-    words = find_words(raws, WRITTEN)
-    full = np.flatnonzero(words.counts)
-    counts = words.counts[full]
-    begins = np.cumsum(counts) - counts
-    first = np.insert(words.hashes, begins, _BOUNDARY)
-    second = np.insert(words.hashes, begins + counts, _BOUNDARY)
-    return first, second, np.repeat(full, counts + 1)
 
+def _last(gram: Column, size: int) -> Column:
+    return gram.bitwiseAND((1 << 8 * size) - 1)
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return ((first << np.uint64(1)) | (first >> np.uint64(63))) ^ second
 
+def _label(half: int, size: int, is_context: bool) -> int:
+    """Set above the bytes of an n-gram, it tells the model's entries apart."""
+    return (half * 2 + is_context) * 8 + size << 8 * ORDER
 
-def _pair_key() -> Column:
-    return F.shiftleft("first", 1).bitwiseOR(F.shiftrightunsigned("first", 63)).bitwiseXOR(F.col("second"))
+
+@F.pandas_udf(LongType())
+def _spread(keys: pd.Series) -> pd.Series:
+    return pd.Series(mix(keys.to_numpy(np.int64).view(np.uint64)).view(np.int64))
 
 
 def _tag() -> Column:
@@ -66,12 +74,16 @@ def _half(tag: Column) -> Column:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    totals = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * 2
     for batch in batches:
         for half in (0, 1):
+            parts = [totals[half]]
             for raws in text_chunks(batch["text"][batch["half"] == half]):
-                first, second, _ = _rings(raws)
-                _, at, counts = np.unique(_pair_keys(first, second), return_index=True, return_counts=True)
-                yield pd.DataFrame({"half": half, "first": first[at].view(np.int64), "second": second[at].view(np.int64), "n": counts})
+                parts.append(np.unique(_grams(raws)[0], return_counts=True))
+            grams, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+            totals[half] = grams, np.bincount(at, np.concatenate([p[1] for p in parts]), len(grams)).astype(np.int64)
+    for half, (grams, counts) in enumerate(totals):
+        yield pd.DataFrame({"half": half, "gram": grams, "n": counts})
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
@@ -86,40 +98,43 @@ def _discounted(counts: DataFrame) -> DataFrame:
         "cut", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))).drop("d1", "d2", "d3")
 
 
-def _weights(pairs: DataFrame) -> tuple[DataFrame, dict[int, float]]:
-    """(key, weight, n) of all words and pairs, and the log-probability of an unknown word in each half.
+def _weights(counts: DataFrame) -> DataFrame:
+    """(key, weight, n) of all n-grams and contexts.
 
-    With c the count of a pair, d its discount, r the sum of discounts of the pairs that begin with the same word
-    and q the probability of the second word alone, the pair is 1 + (c - d) / (r q) times as likely as if unknown.
+    A context's weight is the log of the share that it leaves to shorter n-grams. An n-gram's weight is the log of how
+    much likelier it is than by that share of the shorter one.
     """
-    pairs = _discounted(pairs)
-    # A word alone counts once for each word seen before it.
-    words = _discounted(pairs.groupBy("half", F.col("second").alias("word")).agg(F.count("*").alias("n"), F.sum("n").alias("uses")))
-    begun = pairs.groupBy("half", F.col("first").alias("word")).agg(F.sum("cut").alias("rest"), F.sum("n").alias("total"))
-    words = materialize(words.join(begun, ["half", "word"]))
-    halves = words.groupBy("half").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n") / (F.count("*") + 1)).alias("unknown"))
-    alone = materialize(words.join(F.broadcast(halves), "half").withColumn("p", (F.col("n") - F.col("cut")) / F.col("all") + F.col("unknown")))
-    known_pairs = (pairs.join(alone.select("half", F.col("word").alias("first"), "rest"), ["half", "first"])
-                   .join(alone.select("half", F.col("word").alias("second"), "p"), ["half", "second"]))
-    of_half = F.when(F.col("half") == 0, F.lit(_signed(_HALF_KEYS[0]))).otherwise(F.lit(_signed(_HALF_KEYS[1])))
-    weights = materialize(
-        known_pairs.select(_pair_key().bitwiseXOR(of_half).alias("key"), F.log1p((F.col("n") - F.col("cut")) / (F.col("rest") * F.col("p"))).alias("weight"), "n")
-        .unionByName(alone.select(F.col("word").bitwiseXOR(of_half).alias("key"),
-                                  (F.log(F.col("p") / F.col("unknown")) + F.log(F.col("rest") / F.col("total"))).alias("weight"), F.col("uses").alias("n"))))
-    unknown = {r["half"]: float(np.log(r["unknown"])) for r in halves.collect()}
-    release(words)
-    release(alone)
-    return weights, unknown
-
-
-def _signed(key: int) -> int:
-    return key - (1 << 64) if key >> 63 else key
+    levels = {ORDER: _discounted(counts)}
+    for size in range(ORDER - 1, 0, -1):
+        # Below the top, an n-gram counts once for each byte seen before it.
+        levels[size] = _discounted(levels[size + 1].groupBy("half", _last(F.col("gram"), size).alias("gram")).agg(F.count("*").alias("n")))
+    key = lambda size, is_context: F.col("gram").bitwiseOR(
+        F.when(F.col("half") == 0, F.lit(_label(0, size, is_context))).otherwise(F.lit(_label(1, size, is_context)))).alias("key")
+    shorter, entries = None, []
+    for size in range(1, ORDER + 1):
+        grams = levels[size].withColumn("context", F.shiftright("gram", 8))
+        contexts = materialize(grams.groupBy("half", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("rest")))
+        grams = grams.join(contexts, ["half", "context"])
+        if shorter is None:
+            grams = grams.withColumn("p_shorter", F.lit(1 / 256))
+        else:
+            grams = grams.withColumn("tail", _last(F.col("gram"), size - 1)).join(
+                shorter.select("half", F.col("gram").alias("tail"), F.col("p").alias("p_shorter")), ["half", "tail"])
+        left = F.col("rest") * F.col("p_shorter")
+        shorter = materialize(grams.withColumn("p", (F.col("n") - F.col("cut")) / F.col("total") + left).select(
+            "half", "gram", "n", "p", F.log(F.col("p") / left).alias("weight")))
+        entries += [shorter.select(key(size, False), "weight", "n"),
+                    contexts.withColumnRenamed("context", "gram").select(key(size - 1, True), F.log("rest").alias("weight"), F.col("total").alias("n"))]
+    weights = entries[0]
+    for more in entries[1:]:
+        weights = weights.unionByName(more)
+    return materialize(weights.withColumn("key", _spread("key")))
 
 
 class _Known:
     """What every task holds of the model."""
 
-    def __init__(self, frequent: pd.DataFrame, bits: pd.DataFrame, unknown: dict[int, float], filter_bits: int) -> None:
+    def __init__(self, frequent: pd.DataFrame, bits: pd.DataFrame, filter_bits: int) -> None:
         keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         # A last entry that no key exceeds keeps every search inside the table.
@@ -127,7 +142,6 @@ class _Known:
         self.weights = np.append(frequent["weight"].to_numpy(np.float64)[order], 0.0)
         self.bits = np.zeros(filter_bits // 64, dtype=np.int64)
         self.bits[bits["place"].to_numpy(np.int64)] = bits["mask"].to_numpy(np.int64)
-        self.unknown = unknown
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weight of each key (0 if it is not a frequent one), and which keys the rest of the model may have."""
@@ -137,7 +151,7 @@ class _Known:
         return np.where(found, self.weights[at], 0.0), ~found & ((self.bits[place >> 6] >> (place & 63)) & 1 == 1)
 
 
-def _known(weights: DataFrame, unknown: dict[int, float], entries: int, filter_bits: int) -> tuple[_Known, DataFrame]:
+def _known(weights: DataFrame, entries: int, filter_bits: int) -> tuple[_Known, DataFrame]:
     """What tasks hold, and the other weights."""
     level = F.floor(4 * F.log2("n")).cast("int")
     total, least = 0, 1 << 30
@@ -150,7 +164,7 @@ def _known(weights: DataFrame, unknown: dict[int, float], entries: int, filter_b
     rare = weights.where(level < least).select("key", "weight")
     place = F.col("key").bitwiseAND(filter_bits - 1)
     bits = rare.groupBy(F.shiftright(place, 6).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("mask"))
-    return _Known(weights.where(level >= least).select("key", "weight").toPandas(), bits.toPandas(), unknown, filter_bits), rare
+    return _Known(weights.where(level >= least).select("key", "weight").toPandas(), bits.toPandas(), filter_bits), rare
 
 
 def _ask(batches: Iterator[pd.DataFrame], known: _Known) -> Iterator[pd.DataFrame]:
@@ -162,15 +176,21 @@ def _ask(batches: Iterator[pd.DataFrame], known: _Known) -> Iterator[pd.DataFram
             for raws in text_chunks(part["text"]):
                 ids, tags = (part[c].iloc[done : done + len(raws)] for c in ("doc_id", "tag"))
                 done += len(raws)
-                first, second, owner = _rings(raws)
-                size = np.bincount(owner, minlength=len(raws))
-                sums = size * known.unknown.get(other, 0.0)
-                asked = []
-                for keys in (second, _pair_keys(first, second)):
-                    keys = keys ^ np.uint64(_HALF_KEYS[other])
-                    weights, open_ = known.look_up(keys)
-                    sums = sums + np.bincount(owner, weights, minlength=len(raws))
-                    asked.append((owner[open_], keys[open_]))
+                grams, size = _grams(raws)
+                owner = np.repeat(np.arange(len(raws)), size)
+                grams, at = np.unique(grams, return_inverse=True)
+                log_p = np.full(len(grams), -np.log(256.0))
+                asked = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+                for length in range(1, ORDER + 1):
+                    for is_context in (False, True):
+                        part_of = grams >> 8 & (1 << 8 * (length - 1)) - 1 if is_context else grams & (1 << 8 * length) - 1
+                        keys = mix((part_of | _label(other, length - is_context, is_context)).view(np.uint64))
+                        weights, open_ = known.look_up(keys)
+                        log_p += weights
+                        if open_.any():
+                            places = np.flatnonzero(open_[at])
+                            asked.append((owner[places], keys[at[places]]))
+                sums = np.bincount(owner, log_p[at], minlength=len(raws))
                 owners, keys = (np.concatenate(x) for x in zip(*asked))
                 order = np.lexsort((keys, owners))
                 owners, keys = owners[order], keys[order]
@@ -178,9 +198,9 @@ def _ask(batches: Iterator[pd.DataFrame], known: _Known) -> Iterator[pd.DataFram
                 new[1:] = (owners[1:] != owners[:-1]) | (keys[1:] != keys[:-1])
                 starts = np.flatnonzero(new)
                 none = np.zeros(len(starts))
-                at = np.concatenate([np.arange(len(raws)), owners[starts]])
+                row = np.concatenate([np.arange(len(raws)), owners[starts]])
                 yield pd.DataFrame({
-                    "doc_id": ids.array[at], "tag": tags.to_numpy()[at],
+                    "doc_id": ids.array[row], "tag": tags.to_numpy()[row],
                     # A document's own row needs no weight; its tag spreads such rows over the join.
                     "key": np.concatenate([tags.to_numpy(), keys[starts].view(np.int64)]),
                     "times": np.concatenate([np.zeros(len(raws), np.int64), np.diff(np.append(starts, len(keys)))]),
@@ -188,14 +208,13 @@ def _ask(batches: Iterator[pd.DataFrame], known: _Known) -> Iterator[pd.DataFram
 
 
 def _perplexities(docs: DataFrame, trusted: DataFrame, entries: int, filter_bits: int) -> DataFrame:
-    """(doc_id, tag, perplexity) of every different document; null for a text without words."""
+    """(doc_id, tag, perplexity) of every different document; null for an empty text."""
     # Trusted ids grow with the corpus, so they are merged with the texts and never broadcast.
     texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi").select(_half(_tag()).alias("half"), "text")
-    pairs = materialize(texts.mapInPandas(_count, "half int, first long, second long, n long")
-                        .groupBy("half", "first", "second").agg(F.sum("n").alias("n")))
-    weights, unknown = _weights(pairs)
-    release(pairs)
-    held, rare = _known(weights, unknown, entries, filter_bits)
+    counts = materialize(texts.mapInPandas(_count, "half int, gram long, n long").groupBy("half", "gram").agg(F.sum("n").alias("n")))
+    weights = _weights(counts)
+    release(counts)
+    held, rare = _known(weights, entries, filter_bits)
     known = docs.sparkSession.sparkContext.broadcast(held)
     asked = docs.select("doc_id", _tag().alias("tag"), _half(_tag()).alias("half"), "text").mapInPandas(
         lambda batches: _ask(batches, known.value), "doc_id long, tag long, key long, times long, known double, size long")
@@ -215,8 +234,8 @@ def score_quality(
 
     ``trusted`` lists the doc_id of documents known to be good. ``threshold`` is the quantile of their
     perplexities in the same language (a missing language is one of its own), times the tolerance; a language
-    without trusted documents has the highest threshold of the others. A text without words (null, empty, only
-    white space) has no perplexity and is rejected. Without any trusted text nothing else is rejected.
+    without trusted documents has the highest threshold of the others. An empty or missing text has no
+    perplexity and is rejected. Without any trusted text nothing else is rejected.
     ``frequent_entries`` and ``filter_bits`` (a power of two) bound the memory of a task and change no result.
     """
     return _judged(docs, trusted, quantile, tolerance, frequent_entries, filter_bits).drop("tag")

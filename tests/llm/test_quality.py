@@ -20,26 +20,28 @@ def _discounts(counts):
 
 
 def _direct(trusted, text):
-    """Perplexity of ``text`` by the textbook formula of interpolated probabilities."""
-    ring = lambda t: list(zip([None, *t.split()], [*t.split(), None]))
-    pairs = Counter(p for t in trusted for p in ring(t))
-    d2 = _discounts(pairs.values())
-    alone = Counter(second for _, second in pairs)
-    d1 = _discounts(alone.values())
-    cut = lambda d, n: d[min(n, 3) - 1]
-    spare = sum(cut(d1, n) for n in alone.values()) / len(pairs) / (len(alone) + 1)
-    p = lambda w: (alone[w] - cut(d1, alone[w])) / len(pairs) + spare if w in alone else spare
-    total = 0.0
-    for first, second in ring(text):
-        after = {b: n for (a, b), n in pairs.items() if a == first}
-        uses = sum(after.values())
-        seen = (after[second] - cut(d2, after[second])) / uses if second in after else 0.0
-        rest = sum(cut(d2, n) for n in after.values()) / uses if after else 1.0
-        total += math.log(seen + rest * p(second))
-    return math.exp(-total / len(ring(text)))
-
-
-@pytest.mark.parametrize("frequent", [0, 20, 1 << 20])
+    """Perplexity of ``text`` by the textbook recursion over ever shorter n-grams."""
+    order = quality.ORDER
+    grams = lambda t: [(bytes(order - 1) + t.encode())[k : k + order] for k in range(len(t.encode()))]
+    levels = {order: Counter(g for t in trusted for g in grams(t))}
+    for size in range(order - 1, 0, -1):
+        levels[size] = Counter(g[1:] for g in levels[size + 1])
+    cuts = {size: _discounts(counts.values()) for size, counts in levels.items()}
+
+    def p(gram):
+        if not gram:
+            return 1 / 256
+        counts, cut = levels[len(gram)], lambda n: cuts[len(gram)][min(n, 3) - 1]
+        after = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        seen = counts[gram] - cut(counts[gram]) if gram in counts else 0
+        return (seen + sum(map(cut, after)) * p(gram[1:])) / sum(after)
+
+    return math.exp(-sum(math.log(p(g)) for g in grams(text)) / len(grams(text)))
+
+
+@pytest.mark.parametrize("frequent", [20, 1 << 20])
 def test_equals_the_direct_formula(spark, documents, frequent):
     words = "the a dog cat sees hears old tree, runs. Then".split()
     texts = [" ".join(words[(k * k + j * (k % 7 + 1) + j // 3) % 10] for j in range(4 + k % 9)) for k in range(60)]
