@@ -104,10 +104,11 @@ def _weights(counts: DataFrame) -> DataFrame:
     A context's weight is the log of the share that it leaves to shorter n-grams. An n-gram's weight is the log of how
     much likelier it is than by that share of the shorter one.
     """
-    levels = {ORDER: _discounted(counts)}
+    levels = {ORDER: materialize(_discounted(counts))}
     for size in range(ORDER - 1, 0, -1):
         # Below the top, an n-gram counts once for each byte seen before it.
-        levels[size] = _discounted(levels[size + 1].groupBy("half", _last(F.col("gram"), size).alias("gram")).agg(F.count("*").alias("n")))
+        levels[size] = materialize(_discounted(
+            materialize(levels[size + 1].groupBy("half", _last(F.col("gram"), size).alias("gram")).agg(F.count("*").alias("n")))))
     key = lambda size, is_context: F.col("gram").bitwiseOR(
         F.when(F.col("half") == 0, F.lit(_label(0, size, is_context))).otherwise(F.lit(_label(1, size, is_context)))).alias("key")
     shorter, entries = None, []
