@@ -93,9 +93,13 @@ def _discounted(counts: DataFrame) -> DataFrame:
     base = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
     cut = lambda k: F.greatest(F.lit(0.1), F.least(F.lit(float(k)), F.coalesce(
         k - (k + 1) * base * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")), F.lit(0.5 * k))))
-    cuts = totals.select("half", *[cut(k).alias(f"d{k}") for k in (1, 2, 3)])
-    return counts.join(F.broadcast(cuts), "half").withColumn(
-        "cut", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))).drop("d1", "d2", "d3")
+    # One row for each half.
+    found = {row["half"]: row for row in totals.select("half", *[cut(k).alias(f"d{k}") for k in (1, 2, 3)]).collect()}
+    of_half = lambda half: F.when(F.col("n") == 1, found[half]["d1"]).when(F.col("n") == 2, found[half]["d2"]).otherwise(found[half]["d3"])
+    column = F.lit(None).cast("double")
+    for half in found:
+        column = F.when(F.col("half") == half, of_half(half)).otherwise(column)
+    return counts.withColumn("cut", column)
 
 
 def _weights(counts: DataFrame) -> DataFrame:
@@ -104,23 +108,24 @@ def _weights(counts: DataFrame) -> DataFrame:
     A context's weight is the log of the share that it leaves to shorter n-grams. An n-gram's weight is the log of how
     much likelier it is than by that share of the shorter one.
     """
-    levels = {ORDER: materialize(_discounted(counts))}
+    levels = {ORDER: _discounted(counts)}
     for size in range(ORDER - 1, 0, -1):
         # Below the top, an n-gram counts once for each byte seen before it.
-        levels[size] = materialize(_discounted(
-            materialize(levels[size + 1].groupBy("half", _last(F.col("gram"), size).alias("gram")).agg(F.count("*").alias("n")))))
+        levels[size] = _discounted(materialize(
+            levels[size + 1].groupBy("half", _last(F.col("gram"), size).alias("gram")).agg(F.count("*").alias("n"))))
     key = lambda size, is_context: F.col("gram").bitwiseOR(
         F.when(F.col("half") == 0, F.lit(_label(0, size, is_context))).otherwise(F.lit(_label(1, size, is_context)))).alias("key")
     shorter, entries = None, []
     for size in range(1, ORDER + 1):
         grams = levels[size].withColumn("context", F.shiftright("gram", 8))
         contexts = materialize(grams.groupBy("half", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("rest")))
-        grams = grams.join(contexts, ["half", "context"])
+        # Both sides grow with the corpus.
+        grams = grams.join(contexts.hint("merge"), ["half", "context"])
         if shorter is None:
             grams = grams.withColumn("p_shorter", F.lit(1 / 256))
         else:
             grams = grams.withColumn("tail", _last(F.col("gram"), size - 1)).join(
-                shorter.select("half", F.col("gram").alias("tail"), F.col("p").alias("p_shorter")), ["half", "tail"])
+                shorter.select("half", F.col("gram").alias("tail"), F.col("p").alias("p_shorter")).hint("merge"), ["half", "tail"])
         left = F.col("rest") * F.col("p_shorter")
         shorter = materialize(grams.withColumn("p", (F.col("n") - F.col("cut")) / F.col("total") + left).select(
             "half", "gram", "n", "p", F.log(F.col("p") / left).alias("weight")))
