@@ -10,7 +10,8 @@ task first: the weights of the most frequent entries, which would be hot keys of
 others, so that little is shuffled for n-grams that the model doesn't know.
 
 There are two models, each from half of the trusted texts, and a text is scored by the one that has not seen it.
-A language's threshold is a high quantile of the perplexities of its trusted documents.
+A language's threshold is a high quantile of the perplexities of its trusted documents. Where there are none, the models
+say nothing about the language, and its texts are kept.
 """
 
 from __future__ import annotations
@@ -239,9 +240,9 @@ def score_quality(
     """(doc_id, lang, perplexity, threshold, rejected) for every row of ``docs`` (doc_id, text, lang, other columns).
 
     ``trusted`` lists the doc_id of documents known to be good. ``threshold`` is the quantile of their
-    perplexities in the same language (a missing language is one of its own), times the tolerance; a language
-    without trusted documents has the highest threshold of the others. An empty or missing text has no
-    perplexity and is rejected. Without any trusted text nothing else is rejected.
+    perplexities in the same language (a missing language is one of its own), times the tolerance. It is null for a
+    language without trusted documents, of which only empty texts are rejected. An empty or missing text has no
+    perplexity and is always rejected.
     ``frequent_entries`` and ``filter_bits`` (a power of two) bound the memory of a task and change no result.
     """
     return _judged(docs, trusted, quantile, tolerance, frequent_entries, filter_bits).drop("tag")
@@ -255,11 +256,9 @@ def _judged(docs: DataFrame, trusted: DataFrame, quantile: float, tolerance: flo
         scores.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag")), "left").drop("_id", "_tag"))
     thresholds = materialize(scored.join(trusted.hint("merge"), "doc_id", "left_semi").groupBy(F.col("lang").alias("_lang")).agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * tolerance).alias("limit")))
-    highest = thresholds.agg(F.max("limit")).first()[0]
-    threshold = F.coalesce("limit", F.lit(highest).cast("double"))
     return scored.join(F.broadcast(thresholds), F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
-        "doc_id", "tag", "lang", "perplexity", threshold.alias("threshold"),
-        F.coalesce(F.col("perplexity") > threshold, F.col("perplexity").isNull()).alias("rejected"))
+        "doc_id", "tag", "lang", "perplexity", F.col("limit").alias("threshold"),
+        F.coalesce(F.col("perplexity") > F.col("limit"), F.col("perplexity").isNull()).alias("rejected"))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, quantile: float = TRUSTED_QUANTILE, tolerance: float = TOLERANCE) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def test_separates_labelled_documents(spark, data_root):
     assert share[1] < 0.02 and share[0] > 0.7
 
 
+def test_language_without_trusted_documents(documents):
+    english = [(k, f"The {a} sees the {b} near the old tree.") for k, (a, b) in enumerate(product(["dog", "cat", "owl", "fox"], ["cow", "hen", "ram"]))]
+    russian = [(100, "Старый дом стоит у реки, и дети играют в саду."), (101, "")]
+    docs = documents(english + russian).withColumn("lang", F.when(F.col("doc_id") < 100, "en").otherwise("ru"))
+    got = {r.doc_id: r for r in quality.score_quality(docs, docs.where("doc_id < 100")).collect()}
+    assert got[100].perplexity > got[0].threshold and got[100].threshold is None
+    assert not got[100].rejected and got[101].rejected
+
+
 def test_odd_rows(spark, documents):
     rows = [(1, None), (2, ""), (3, "Fine text. " * 20_000), (None, "Fine text."), (3, "Fine text."), (4, "%%% $$$ ### " * 9)]
     docs = documents(rows).withColumn("half", F.lit("x")).withColumn("lang", F.when(F.col("doc_id") == 3, "en"))
