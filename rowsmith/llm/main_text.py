@@ -3,7 +3,8 @@
 A node's density is its characters per tag, lowered the more of its characters and tags are links. The node
 whose children have the largest sum of densities holds the article. The least dense node on the way to it from
 the body gives the page's threshold: beside the article, subtrees at least as dense are text as well. Elements
-that never hold an article's text (menus, forms, scripts, comments, adverts, ...) are left out before.
+that never hold an article's text (menus, forms, scripts, comments, adverts, ...) are left out before, except forms and
+elements with a telling name that are wrapped around the article.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("script style template noscript head title svg math iframe object embed applet audio video canvas map".split())
 AROUND = frozenset("nav aside footer form menu dialog button select textarea fieldset input label datalist".split())
+WRAPS = frozenset("form fieldset".split())  # of those, the ones that may be around a whole page
 # Words in class, id or role that name something other than the article.
 NOT_TEXT = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies copyright disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pager pagination popup "
     "promo promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription toolbar widget complementary alert search".split())
+# Whole names of comment sections, which may be longer than the article.
+COMMENTS = frozenset("comment comments disqus disqus_thread replies respond".split())
 HEADERS = frozenset("header masthead".split())
 KEPT = frozenset("html body main".split())
 # An opening tag ends an open element of these kinds first.
@@ -43,6 +47,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.out = ["html"], [-1], [False]
+        self.doubtful: dict[int, set[str]] = {}  # elements to leave out unless they hold the article, and their whole names
         self.open = [0]
         self.texts: list[tuple[int, str | None]] = []  # node and text; None where a block begins or ends
 
@@ -71,18 +76,22 @@ class _Page(HTMLParser):
                 return
 
     def _is_around(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in HIDDEN or tag in AROUND:
+        if tag in HIDDEN or tag in AROUND - WRAPS:
             return True
         names: set[str] = set()
+        whole: set[str] = set()
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 names.update(_NAMES.findall(value.lower()))
+                whole.update(value.lower().split())
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 return tag not in KEPT
         if tag in KEPT:
             return False
         in_article = any(self.tag[k] in ("article", "main") for k in self.open)
-        return bool(names & NOT_TEXT) or not in_article and (tag == "header" or bool(names & HEADERS))
+        if tag in WRAPS or names & NOT_TEXT or not in_article and (tag == "header" or names & HEADERS):
+            self.doubtful[len(self.tag) - 1] = whole & (NOT_TEXT | COMMENTS)
+        return False
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -96,6 +105,52 @@ class _Page(HTMLParser):
         self.texts.append((self.open[-1], data))
 
 
+def _leave_out(page: _Page) -> None:
+    """Leave out the doubtful elements, except those with most of the page's text or with the article.
+
+    Links don't count as text. The article is the longest <article>, or <main> if there is none, outside of comments;
+    it counts if it is longer than all that would be left without it. Beside it, an advert stays out however long it is.
+    """
+    if not page.doubtful:
+        return
+    n = len(page.tag)
+    own, in_link, in_comments = [0] * n, [False] * n, [False] * n
+    for k in range(1, n):
+        up = page.parent[k]
+        in_link[k] = page.tag[k] == "a" or in_link[up]
+        in_comments[k] = bool(page.doubtful.get(k, set()) & COMMENTS) or in_comments[up]
+    for node, text in page.texts:
+        if text and not page.out[node] and not in_link[node]:
+            own[node] += len(_SPACE.sub(" ", text).strip())
+    chars = own.copy()
+    for k in range(n - 1, 0, -1):
+        chars[page.parent[k]] += chars[k]
+    articles = [k for k in range(1, n) if page.tag[k] in ("article", "main") and not in_comments[k]]
+    article = max(articles, key=lambda k: (page.tag[k] == "article", chars[k]), default=0)
+    around = {0}
+    k = article
+    while k > 0:
+        around.add(k)
+        k = page.parent[k]
+    inside = [k == article for k in range(n)]
+    for k in range(1, n):
+        inside[k] = inside[k] or inside[page.parent[k]]
+    dropped = {k for k, names in page.doubtful.items()
+               if 2 * chars[k] <= chars[0] or names & COMMENTS or names and not inside[k] and k not in around}
+
+    def spread() -> list[bool]:
+        out = page.out.copy()
+        for k in range(1, n):
+            out[k] = out[k] or k in dropped or out[page.parent[k]]
+        return out
+
+    out = spread()
+    if out[article] and chars[article] > sum(own[k] for k in range(n) if not out[k]):
+        dropped -= around
+        out = spread()
+    page.out = out
+
+
 def _densities(page: _Page) -> tuple[np.ndarray, np.ndarray]:
     """Composite density of every node, and the sum of its children's densities."""
     n = len(page.tag)
@@ -151,6 +206,7 @@ def extract_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    _leave_out(page)
     chosen = _chosen(page)
     blocks, block = [], []
     for node, text in [*page.texts, (0, None)]:

@@ -26,6 +26,21 @@ PAGES = {
 }
 
 
+STORY = f"<h1>T</h1><p>{LONG}</p><p>{LONG}</p>"
+WRAPPERS = {
+    "class": f"<div class='content has-sidebar'>{STORY}</div><div class=sidebar>{ADS}</div>",
+    "form": f"<form action=/page.aspx><input type=hidden><nav>Menu</nav><div>{STORY}</div><div class=ad>{ADS}</div></form>",
+    "article": f"<article class='post comments-open'>{STORY}</article><div id=comments><p>{ADS * 9}</p></div>",
+    "long comments": f"<div class='comments-open'><article>{STORY}</article><div id=comments><article>{ADS * 9}</article></div></div>",
+    "main": f"<main><div class='has-sidebar'>{STORY}</div><div class=related>{ADS}</div></main>",
+}
+
+
+@pytest.mark.parametrize("name", WRAPPERS)
+def test_named_wrappers_keep_the_article(name):
+    assert extract_text(f"<body>{WRAPPERS[name]}</body>") == "\n".join(["T", LONG.strip(), LONG.strip()])
+
+
 @pytest.mark.parametrize("name", PAGES)
 def test_made_up_pages(name):
     html, text = PAGES[name]
