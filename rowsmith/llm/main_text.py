@@ -2,7 +2,8 @@
 
 A node's density is its characters per tag, lowered the more of its characters and tags are links. The node
 whose children have the largest sum of densities holds the article. The least dense node on the way to it from
-the body gives the page's threshold: beside the article, subtrees at least as dense are text as well. Elements
+the body gives the page's threshold: beside the article, subtrees at least as dense are text as well. Short blocks
+such as titles may be less dense; those without links are text if an <article> or <main> holds them too. Elements
 that never hold an article's text (menus, forms, scripts, comments, adverts, ...) are left out before, except forms and
 elements with a telling name that are wrapped around the article.
 """
@@ -151,8 +152,8 @@ def _leave_out(page: _Page) -> None:
     page.out = out
 
 
-def _densities(page: _Page) -> tuple[np.ndarray, np.ndarray]:
-    """Composite density of every node, and the sum of its children's densities."""
+def _densities(page: _Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Composite density of every node, the sum of its children's densities, and whether it is or holds a link."""
     n = len(page.tag)
     chars, link_chars, tags, link_tags = (np.zeros(n) for _ in range(4))
     for node, text in page.texts:
@@ -176,26 +177,30 @@ def _densities(page: _Page) -> tuple[np.ndarray, np.ndarray]:
     density = np.where(chars > 0, chars / np.maximum(tags, 1) * np.log(np.maximum(links, 1)) / base, 0)
     sums = np.zeros(n)
     np.add.at(sums, np.array(page.parent[1:], dtype=np.int64), density[1:])
-    return density, np.where(sums > 0, sums, density)
+    return density, np.where(sums > 0, sums, density), in_link | (link_tags > 0)
 
 
 def _chosen(page: _Page) -> list[bool]:
     """Which nodes belong to the main text."""
-    density, sums = _densities(page)
+    density, sums, linked = _densities(page)
     best = int(np.argmax(sums))
     path = [best]
     while path[-1] > 0:
         path.append(page.parent[path[-1]])
     threshold = min(density[k] for k in path)
-    # An element that declares the article is taken whole.
-    whole = [k for k in path if page.tag[k] in ("article", "main")]
-    root = whole[-1] if whole else best
     on_path = set(path)
-    chosen = [root == 0]
+    declared = [at for at, k in enumerate(path) if page.tag[k] in ("article", "main")]
+    in_article = set(path[: declared[-1] + 1]) if declared else set()
+    chosen = [best == 0]
     for k in range(1, len(page.tag)):
         up = page.parent[k]
-        beside = up in on_path and k not in on_path and density[k] >= threshold
-        chosen.append(not page.out[k] and (k == root or chosen[up] or beside))
+        if k in on_path:
+            chosen.append(k == best)
+            continue
+        beside = up in on_path and (density[k] >= threshold or up in in_article and (not linked[k] or page.tag[k] in INLINE))
+        chosen.append(not page.out[k] and (chosen[up] or beside))
+    for k in in_article:  # text that stands there by itself
+        chosen[k] = not page.out[k]
     return chosen
 
 

@@ -36,6 +36,19 @@ WRAPPERS = {
 }
 
 
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_links_and_teasers_beside_the_story(tag):
+    links = "".join(f"<li><a href=/{k}>Another story {k}</a></li>" for k in range(12))
+    teasers = "".join(f"<div><h3><a href=/{k}>Read story {k}</a></h3><p>In short.</p></div>" for k in range(6))
+    html = f"<body><{tag}><h1>T</h1><div>{STORY}</div><ul>{links}</ul><div>{teasers}</div><p>End.</p></{tag}></body>"
+    assert extract_text(html) == "\n".join(["T", "T", LONG.strip(), LONG.strip(), "End."])
+
+
+def test_text_directly_in_the_article():
+    html = f"<article>By a <a href=/x>friend</a> of ours.<div>{STORY}</div></article>"
+    assert extract_text(html) == "\n".join(["By a friend of ours.", "T", LONG.strip(), LONG.strip()])
+
+
 @pytest.mark.parametrize("name", WRAPPERS)
 def test_named_wrappers_keep_the_article(name):
     assert extract_text(f"<body>{WRAPPERS[name]}</body>") == "\n".join(["T", LONG.strip(), LONG.strip()])
