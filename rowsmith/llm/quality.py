@@ -109,11 +109,12 @@ def _weights(counts: DataFrame) -> DataFrame:
     A context's weight is the log of the share that it leaves to shorter n-grams. An n-gram's weight is the log of how
     much likelier it is than by that share of the shorter one.
     """
-    levels = {ORDER: _discounted(counts)}
+    levels, tables = {ORDER: _discounted(counts)}, []
     for size in range(ORDER - 1, 0, -1):
         # Below the top, an n-gram counts once for each byte seen before it.
-        levels[size] = _discounted(materialize(
+        tables.append(materialize(
             levels[size + 1].groupBy("half", _last(F.col("gram"), size).alias("gram")).agg(F.count("*").alias("n"))))
+        levels[size] = _discounted(tables[-1])
     key = lambda size, is_context: F.col("gram").bitwiseOR(
         F.when(F.col("half") == 0, F.lit(_label(0, size, is_context))).otherwise(F.lit(_label(1, size, is_context)))).alias("key")
     shorter, entries = None, []
@@ -130,12 +131,16 @@ def _weights(counts: DataFrame) -> DataFrame:
         left = F.col("rest") * F.col("p_shorter")
         shorter = materialize(grams.withColumn("p", (F.col("n") - F.col("cut")) / F.col("total") + left).select(
             "half", "gram", "n", "p", F.log(F.col("p") / left).alias("weight")))
+        tables += [contexts, shorter]
         entries += [shorter.select(key(size, False), "weight", "n"),
                     contexts.withColumnRenamed("context", "gram").select(key(size - 1, True), F.log("rest").alias("weight"), F.col("total").alias("n"))]
     weights = entries[0]
     for more in entries[1:]:
         weights = weights.unionByName(more)
-    return materialize(weights.withColumn("key", _spread("key")))
+    spread = materialize(weights.withColumn("key", _spread("key")))
+    for table in tables:
+        release(table)
+    return spread
 
 
 class _Known:
@@ -171,7 +176,9 @@ def _known(weights: DataFrame, entries: int, filter_bits: int) -> tuple[_Known,
     rare = weights.where(level < least).select("key", "weight")
     place = F.col("key").bitwiseAND(filter_bits - 1)
     bits = rare.groupBy(F.shiftright(place, 6).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("mask"))
-    return _Known(weights.where(level >= least).select("key", "weight").toPandas(), bits.toPandas(), filter_bits), rare
+    # As Arrow: rows fetched one by one would fill the driver with a million Python objects.
+    held = [table.toArrow().to_pandas() for table in (weights.where(level >= least).select("key", "weight"), bits)]
+    return _Known(*held, filter_bits), rare
 
 
 def _ask(batches: Iterator[pd.DataFrame], known: _Known) -> Iterator[pd.DataFrame]:
