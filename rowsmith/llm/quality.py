@@ -33,8 +33,12 @@ TRUSTED_QUANTILE = 0.99
 # ... by more than this factor, which leaves room for documents unlike any trusted one but clean.
 TOLERANCE = 1.25
 # Size of what every task holds: weights of frequent entries, and bits that tell which others may exist.
-FREQUENT_ENTRIES = 1 << 19
+FREQUENT_ENTRIES = 1 << 21
 FILTER_BITS = 1 << 26
+# Most ids of trusted documents that are broadcast; more are merged with the texts.
+TRUSTED_BROADCAST_ROWS = 4_000_000
+# Bytes of text scored at once; the more there are, the more n-grams they share.
+SCORED_BYTES = 1 << 21
 
 
 def _grams(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -187,23 +191,26 @@ def _ask(batches: Iterator[pd.DataFrame], known: _Known) -> Iterator[pd.DataFram
         for half in (0, 1):
             part = batch[batch["half"] == half]
             other, done = 1 - half, 0
-            for raws in text_chunks(part["text"]):
+            for raws in text_chunks(part["text"], SCORED_BYTES):
                 ids, tags = (part[c].iloc[done : done + len(raws)] for c in ("doc_id", "tag"))
                 done += len(raws)
                 grams, size = _grams(raws)
                 owner = np.repeat(np.arange(len(raws)), size)
-                grams, at = np.unique(grams, return_inverse=True)
+                at, grams = pd.factorize(grams)
                 log_p = np.full(len(grams), -np.log(256.0))
                 asked = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
                 for length in range(1, ORDER + 1):
                     for is_context in (False, True):
                         part_of = grams >> 8 & (1 << 8 * (length - 1)) - 1 if is_context else grams & (1 << 8 * length) - 1
-                        keys = mix((part_of | _label(other, length - is_context, is_context)).view(np.uint64))
+                        # Many n-grams end alike, so each different part is looked up once.
+                        part_at, parts = pd.factorize(part_of)
+                        keys = mix((parts | _label(other, length - is_context, is_context)).view(np.uint64))
                         weights, open_ = known.look_up(keys)
-                        log_p += weights
+                        log_p += weights[part_at]
                         if open_.any():
-                            places = np.flatnonzero(open_[at])
-                            asked.append((owner[places], keys[at[places]]))
+                            part_at = part_at[at]
+                            places = np.flatnonzero(open_[part_at])
+                            asked.append((owner[places], keys[part_at[places]]))
                 sums = np.bincount(owner, log_p[at], minlength=len(raws))
                 owners, keys = (np.concatenate(x) for x in zip(*asked))
                 order = np.lexsort((keys, owners))
@@ -221,10 +228,15 @@ def _ask(batches: Iterator[pd.DataFrame], known: _Known) -> Iterator[pd.DataFram
                     "known": np.concatenate([sums, none]), "size": np.concatenate([size, none.astype(np.int64)])})
 
 
+def _found_by_id(trusted: DataFrame) -> DataFrame:
+    """Trusted ids grow with the corpus, so they are broadcast only if a count shows that they are few."""
+    few = trusted.limit(TRUSTED_BROADCAST_ROWS + 1).count() <= TRUSTED_BROADCAST_ROWS
+    return F.broadcast(trusted) if few else trusted.hint("merge")
+
+
 def _perplexities(docs: DataFrame, trusted: DataFrame, entries: int, filter_bits: int) -> DataFrame:
     """(doc_id, tag, perplexity) of every different document; null for an empty text."""
-    # Trusted ids grow with the corpus, so they are merged with the texts and never broadcast.
-    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi").select(_half(_tag()).alias("half"), "text")
+    texts = docs.select("doc_id", "text").join(_found_by_id(trusted), "doc_id", "left_semi").select(_half(_tag()).alias("half"), "text")
     counts = materialize(texts.mapInPandas(_count, "half int, gram long, n long").groupBy("half", "gram").agg(F.sum("n").alias("n")))
     weights = _weights(counts)
     release(counts)
