@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import chat_format, decontaminate, exact_dedup, main_text, ngram_join, personal_data, quality, sentencepieces, toxicity, warc
+from rowsmith.llm import chat_format, decontaminate, exact_dedup, main_text, ngram_join, personal_data, quality, sentencepieces, sliced_search, toxicity, warc
 from rowsmith.workdir import scratch_dir
 
 
@@ -82,3 +82,9 @@ def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("sure_spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(kind) for kind in personal_data.KINDS],
                         F.sha2(text("sure_spans"), 256).alias("base_sha256"), text("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth of the embeddings, among all of them."""
+    rows = _table(spark, data_dir, "embeddings")
+    return sliced_search.search(sliced_search.build_index(rows), rows.where("vec_id % 20 = 0"), 20)
