@@ -246,16 +246,28 @@ def truncate_to_width(df: DataFrame, widths: Mapping[str, int] = schemas.TRUNCAT
     return df.withColumns(out)
 
 
+def typed_records(df: DataFrame) -> DataFrame:
+    """Staged records as production values, with nothing filled in: standard text, numbers, dates and production widths."""
+    return truncate_to_width(parse_dates(extract_digits(standardize_text(df))))
+
+
 def check_width(df: DataFrame, col: str, width: int) -> DataFrame:
     """Fail the job on any value of ``col`` longer than ``width`` characters."""
     c = F.col(col)
     return df.withColumn(col, fail_if(F.length(c) > width, F.concat(F.lit(f"{col} longer than {width}: "), c), c))
 
 
-def retype_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to new types; unreadable text becomes null."""
-    return df.withColumns({c: F.col(c).try_cast(t) if dict(df.dtypes)[c] == "string" else F.col(c).cast(t)
-                           for c, t in types.items()})
+def retype_columns(df: DataFrame, types: Mapping[str, str], on_error: str = "raise") -> DataFrame:
+    """Cast columns to new types; a value that can't be cast fails the job (or becomes null with ``on_error="null"``)."""
+    check_on_error(on_error)
+
+    def cast(name: str, kind: str) -> Column:
+        value = F.col(name).try_cast(kind)
+        if on_error == "null":
+            return value
+        return fail_if(F.col(name).isNotNull() & value.isNull(), F.concat(F.lit(f"{name} is no {kind}: "), F.col(name).cast("string")), value)
+
+    return df.withColumns({c: cast(c, t) for c, t in types.items()})
 
 
 def retype_leftovers(df: DataFrame) -> DataFrame:
@@ -289,5 +301,6 @@ __all__ = [
     "retype_leftovers",
     "standardize_text",
     "truncate_to_width",
+    "typed_records",
     "upper_median",
 ]

@@ -16,7 +16,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from rowsmith import schemas
 from rowsmith.functions.dates import PADDED_MDY_SHAPE, is_readable_date
-from rowsmith.operators.cleaning import all_readable, extract_digits
+from rowsmith.functions.numbers import digits_to_int
+from rowsmith.operators.cleaning import all_readable, extract_digits, id_number
 
 
 # --- missing values -------------------------------------------------------------------
@@ -127,6 +128,22 @@ def unparseable_values(df: DataFrame, position: Sequence[str] = ("source_file",
             .dropDuplicates([*position, "column_name"]))
 
 
+def require_readable(df: DataFrame, cols: Sequence[str] = ("employee_id", *schemas.NUMERIC_TEXT_COLUMNS, *schemas.DATE_COLUMNS)) -> None:
+    """Raise if a row of ``df`` holds text in ``cols`` that the cleaning job can't read.
+
+    A pass of its own over these columns alone. Jobs that go on with some of the rows need it, since Spark may skip
+    the others before an expression sees them.
+    """
+    too_long = F.length("employee_id") > schemas.PRODUCTION_WIDTHS["employee_id"]
+    tests = {"employee_id": F.col("employee_id").isNotNull() & (id_number(F.col("employee_id"), "null").isNull() | too_long),
+             **{c: F.col(c).isNotNull() & digits_to_int(F.col(c), "null").isNull() for c in schemas.NUMERIC_TEXT_COLUMNS},
+             **{c: ~is_readable_date(F.col(c)) for c in schemas.DATE_COLUMNS}}
+    found = F.coalesce(*[F.when(tests[c], F.concat(F.lit(f"unreadable {c}: "), F.col(c))) for c in cols])
+    bad = df.select(found.alias("found")).where("found is not null").first()
+    if bad is not None:
+        raise ValueError(bad["found"])
+
+
 # --- schema and constraints -------------------------------------------------------------
 
 _SCHEMA_REPORT = StructType([

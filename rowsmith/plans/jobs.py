@@ -1,7 +1,9 @@
 """One job per report or step, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the ``staff_export``, ``staff_master`` and
-``export_lines`` Parquet tables. Every job reads whole tables and returns a
+``export_lines`` Parquet tables, and ``joiner_export`` and ``joiner_lines`` of
+companies taken over. Reports on length of service take the reporting day as
+``as_of``. Every job reads whole tables and returns a
 DataFrame; jobs that also write tables put them under the session's shared
 checkpoint folder (see ``rowsmith.workdir``).
 """
@@ -20,6 +22,7 @@ from rowsmith.operators import cleaning as C
 from rowsmith.operators import clusters as K
 from rowsmith.operators import features as D
 from rowsmith.operators import history as H
+from rowsmith.operators import identity as I
 from rowsmith.operators import model as M
 from rowsmith.operators import quality as V
 from rowsmith.operators import reports as R
@@ -31,7 +34,7 @@ from rowsmith.sources import export_lines as X
 from rowsmith.sources import tables as T
 from rowsmith.sources.staged import read_master, read_staged, staged_records
 from rowsmith.streaming import jobs as S
-from rowsmith.workdir import job_dir
+from rowsmith.workdir import job_dir, scratch_dir
 
 # Reporting day for tenure: the last day of the export period the tables cover.
 AS_OF = dt.date(2026, 12, 31)
@@ -204,12 +207,12 @@ def clean_employees(spark, data_dir):
     return clean(spark, data_dir)
 
 
-def employee_features(spark, data_dir):
-    return featured(spark, data_dir)
+def employee_features(spark, data_dir, as_of=AS_OF):
+    return featured(spark, data_dir, as_of)
 
 
-def add_tenure(spark, data_dir):
-    return D.add_tenure(master(spark, data_dir), as_of=AS_OF).select("employee_id", "tenure")
+def add_tenure(spark, data_dir, as_of=AS_OF):
+    return D.add_tenure(master(spark, data_dir), as_of=as_of).select("employee_id", "tenure")
 
 
 def add_age_group(spark, data_dir):
@@ -226,12 +229,12 @@ def preview_rows(spark, data_dir):
 
 # --- reports -----------------------------------------------------------------------------------------
 
-def department_stats(spark, data_dir):
-    return R.department_stats(featured(spark, data_dir))
+def department_stats(spark, data_dir, as_of=AS_OF):
+    return R.department_stats(featured(spark, data_dir, as_of))
 
 
-def department_stats_rollup(spark, data_dir):
-    return R.department_stats_rollup(featured(spark, data_dir))
+def department_stats_rollup(spark, data_dir, as_of=AS_OF):
+    return R.department_stats_rollup(featured(spark, data_dir, as_of))
 
 
 def monthly_hires(spark, data_dir):
@@ -254,8 +257,8 @@ def attrition_by_department(spark, data_dir):
     return R.attrition_by_department(clean(spark, data_dir))
 
 
-def tenure_by_department(spark, data_dir):
-    return R.tenure_by_department(featured(spark, data_dir))
+def tenure_by_department(spark, data_dir, as_of=AS_OF):
+    return R.tenure_by_department(featured(spark, data_dir, as_of))
 
 
 def salary_band_by_department(spark, data_dir):
@@ -274,8 +277,8 @@ def headcount_by_department_month(spark, data_dir):
     return R.headcount_by_department_month(clean(spark, data_dir), *PERIOD)
 
 
-def retention_by_hire_year(spark, data_dir):
-    return R.retention_by_hire_year(clean(spark, data_dir), AS_OF)
+def retention_by_hire_year(spark, data_dir, as_of=AS_OF):
+    return R.retention_by_hire_year(clean(spark, data_dir), as_of)
 
 
 def pay_gap_by_job_title(spark, data_dir):
@@ -308,6 +311,10 @@ def employee_history_changes(spark, data_dir):
     return H.employee_history_changes(staged(spark, data_dir))
 
 
+def employee_versions(spark, data_dir):
+    return H.employee_versions(staged(spark, data_dir))
+
+
 def salary_changes_by_year(spark, data_dir):
     return H.salary_changes_by_year(H.employee_history_changes(staged(spark, data_dir)))
 
@@ -334,7 +341,7 @@ def quarantine_bad_lines(spark, data_dir):
 
 
 def read_strict_csv(spark, data_dir):
-    return X.read_strict_csv(export_lines(spark, data_dir))
+    return X.read_strict_csv(spark.read.parquet(table_path(data_dir, "joiner_lines")))
 
 
 def misencoded_lines(spark, data_dir):
@@ -355,9 +362,25 @@ def upsert_into_master(spark, data_dir):
     return T.upsert_into_master(clean(spark, data_dir), root, initial=table_path(data_dir, "staff_master"))
 
 
-def refresh_reports(spark, data_dir):
+def refresh_reports(spark, data_dir, as_of=AS_OF):
     out = job_dir(spark, "refresh_reports", _folder_key(data_dir))
-    return refresh.refresh_reports(export_lines(spark, data_dir), out, AS_OF)
+    return refresh.refresh_reports(export_lines(spark, data_dir), out, as_of)
+
+
+def csv_to_reports(spark, data_dir, as_of=None):
+    """Clean and report on the CSV files in the folder ``data_dir`` and below; the reporting day is today by default."""
+    out = job_dir(spark, "csv_to_reports", _folder_key(data_dir))
+    return refresh.csv_to_reports(spark, data_dir, out, as_of)
+
+
+def append_to_master(spark, data_dir):
+    """Add the staff of companies taken over to a version of the production table of its own."""
+    joiners = _clean_employees(read_staged(spark, table_path(data_dir, "joiner_export")))
+    return T.append_to_master(joiners, posixpath.join(scratch_dir(spark), "staff_master"), table_path(data_dir, "staff_master"))
+
+
+def recover_missing_ids(spark, data_dir):
+    return I.recover_missing_ids(staged(spark, data_dir), master(spark, data_dir))
 
 
 def person_clusters(spark, data_dir):
@@ -396,6 +419,11 @@ def streaming_quality_counts(spark, data_dir):
     return S.quality_counts(_staged_stream(spark, data_dir), *_stream_dirs(spark, "streaming_quality_counts", data_dir))
 
 
+def streaming_master_update(spark, data_dir):
+    return S.master_update(_staged_stream(spark, data_dir), *_stream_dirs(spark, "streaming_master_update", data_dir),
+                           initial=table_path(data_dir, "staff_master"))
+
+
 def incremental_export_load(spark, data_dir):
     lines = S.table_stream(spark, table_path(data_dir, "export_lines"), EXPORT_LINES_SCHEMA)
     return S.incremental_export_load(lines, *_stream_dirs(spark, "incremental_export_load", data_dir))

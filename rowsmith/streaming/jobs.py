@@ -9,6 +9,7 @@ read only from earlier batches, so restarts never lose or double rows.
 * ``monthly_new_hires``: ids counted once, in the month of their first row's hire date.
 * ``quality_counts``: per arrival day, row, missing-id, age-outlier and missing-salary counts
   (a stateful streaming aggregation; only updated days are written per batch).
+* ``master_update``: the production table, kept current whatever order snapshots arrive in.
 * ``incremental_export_load``: stage landed files as their lines arrive, quarantine bad records.
 """
 
@@ -22,7 +23,11 @@ from pyspark.sql import types as T
 
 from rowsmith import schemas
 from rowsmith.functions.dates import parse_date_text, utc_date
+from rowsmith.operators.cleaning import typed_records
+from rowsmith.operators.history import latest_snapshot_per_employee
+from rowsmith.operators.quality import require_readable
 from rowsmith.sources.export_lines import RECORDS_SCHEMA, export_records, staged_part
+from rowsmith.sources.versions import merge_version, read_version
 
 ORDER = ("received_at", "source_file", "line_no")
 
@@ -158,6 +163,39 @@ def read_quality_counts(spark: SparkSession, out_root: str) -> DataFrame:
             .select("day", "rows", "null_ids", "age_outliers", "null_salaries"))
 
 
+# --- production table ------------------------------------------------------------------------
+
+# The table remembers where each row came from, so it is also the state that tells newer snapshots from older ones.
+_SNAPSHOT = T.StructType([T.StructField("snapshot_at", T.TimestampType()), T.StructField("source_file", T.StringType()),
+                          T.StructField("line_no", T.LongType())])
+LIVE_SCHEMA = T.StructType([*schemas.PRODUCTION_SCHEMA.fields, *_SNAPSHOT.fields])
+
+
+def _newest(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each employee the row of the latest snapshot; rows that never came from one are the oldest."""
+    rest = [f.name for f in schemas.PRODUCTION_SCHEMA if f.name != "employee_id"]
+    newest = old.unionByName(new).groupBy("employee_id").agg(F.max(F.struct(*_SNAPSHOT.fieldNames(), *rest)).alias("_r"))
+    return newest.select("employee_id", "_r.*").select(*LIVE_SCHEMA.fieldNames())
+
+
+def master_update(stream: DataFrame, root: str, checkpoint: str, initial: str | None = None) -> DataFrame:
+    """Run the stream of staged rows to its end; returns the production table with the time of each row's snapshot.
+
+    A known employee takes the values of their newest snapshot, even if an older one arrives later. Others keep their
+    row of the table ``initial``, without a snapshot time. Each batch merges its newest row per employee into the table's
+    buckets and commits a new version. A batch that is repeated after a stop finds its rows in place and changes nothing.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        require_readable(batch)
+        latest = latest_snapshot_per_employee(batch, with_position=True).withColumnRenamed("exported_at", "snapshot_at")
+        merge_version(typed_records(latest).select(*LIVE_SCHEMA.fieldNames()), root, LIVE_SCHEMA, "employee_id", _newest, initial)
+
+    _run(stream, handle, checkpoint)
+    return read_version(spark, root, LIVE_SCHEMA, initial).drop("source_file", "line_no")
+
+
 # --- landed files, one at a time ------------------------------------------------------------
 
 _LINES_SCHEMA = "source_file string, line_no long, raw_line binary, received_at timestamp"

@@ -12,6 +12,8 @@ import posixpath
 import re
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +80,25 @@ def release(table: DataFrame) -> None:
     """
     known, path = _TABLES.pop(id(table), (None, ""))
     if known is not None and known() is table:
-        spark = table.sparkSession
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        _delete(table.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` wrote within the block when it ends.
+
+    For jobs that have written their results by then, so that no copy of the data stays behind.
+    """
+    before = {path for _, path in _TABLES.values()}
+    try:
+        yield
+    finally:
+        for at, (_, path) in list(_TABLES.items()):
+            if path not in before:
+                del _TABLES[at]
+                _delete(spark, path)

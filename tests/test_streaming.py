@@ -126,3 +126,30 @@ def test_a_file_that_lands_in_two_batches_is_staged_whole(spark, sf0001, tmp_pat
         got = S.incremental_export_load(stream, out, progress)
     want = parse_export_files(lines)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_production_table_ignores_late_older_snapshots(spark, tmp_path):
+    """Snapshots taken on days 1 to 4 land in different orders, one of them twice, with a stop after two files."""
+    initial = str(tmp_path / "master")
+    known = [("E2", 50), ("E7", 60)]
+    spark.createDataFrame([(i, *[age if c == "age" else None for c in schemas.RECORD_COLUMNS[1:]]) for i, age in known],
+                          schemas.PRODUCTION_SCHEMA).write.parquet(initial)
+
+    def snapshot(day, ids):
+        rows = [staged_row(f"{day}.csv", n, i, "2020-02-01", DAY, age=20 + day, salary="$50,000") for n, i in enumerate(ids)]
+        return [row | {"exported_at": DAY + dt.timedelta(days=day), "full_name": " ann LEE"} for row in rows]
+
+    files = {1: snapshot(1, ["E1", "E2", None]), 2: snapshot(2, ["E1"]), 3: snapshot(3, ["E3", "E1"]), 4: snapshot(4, ["E3"])}
+    results = []
+    for name, order in (("a", [1, 2, 3, 4]), ("b", [4, 3, 2, 3, 1])):
+        folder, root, checkpoint = (str(tmp_path / name / part) for part in ("landing", "table", "checkpoint"))
+        for part in (order[:2], order[2:]):
+            for day in part:
+                n = len(os.listdir(folder)) if os.path.exists(folder) else 0
+                land(folder, f"{n}.parquet", files[day], STAGED_ARROW, DAY + dt.timedelta(hours=n))
+            table = S.master_update(S.read_staged_stream(spark, folder, max_files_per_trigger=1), root, checkpoint, initial)
+        results.append({r.employee_id: (r.age, r.full_name, r.annual_salary, r.snapshot_at and r.snapshot_at.day) for r in table.collect()})
+    day = lambda k: (DAY + dt.timedelta(days=k)).day
+    assert results[0] == results[1] == {
+        "E1": (23, "Ann Lee", 50000, day(3)), "E2": (21, "Ann Lee", 50000, day(1)),
+        "E3": (24, "Ann Lee", 50000, day(4)), "E7": (60, None, None, None)}

@@ -10,8 +10,8 @@ import pytest
 from helpers import bag
 from rowsmith import schemas
 from rowsmith.sources.csv_files import read_csv
-from rowsmith.sources.tables import (append_to_master, current_version_path, load_employees, read_versioned,
-                                     upsert_into_master)
+from rowsmith.sources.tables import append_to_master, load_employees, read_versioned, upsert_into_master
+from rowsmith.sources.versions import current_version_path, merge_version, read_version
 
 
 def production_rows(spark, rows):
@@ -37,19 +37,44 @@ def test_load_refuses_bad_rows_and_leaves_table_empty(spark, tmp_path):
 
 
 def test_append_is_all_or_nothing(spark, tmp_path):
-    master = str(tmp_path / "master")
+    master, root = str(tmp_path / "master"), str(tmp_path / "versions")
     at = dt.datetime(2024, 1, 1)
     production_rows(spark, [{"employee_id": "E1"}]).selectExpr("*", "timestamp'2024-01-01' AS loaded_at") \
         .write.parquet(master)
     new = production_rows(spark, [{"employee_id": "E2", "city": "x" * 51}])
     with pytest.raises(ValueError, match="too_long"):
-        append_to_master(new, master, at)
-    assert spark.read.parquet(master).count() == 1
+        append_to_master(new, root, master, at)
+    assert current_version_path(spark, root) is None and read_versioned(spark, root, master).count() == 1
     ok = production_rows(spark, [{"employee_id": "E2"}, {"employee_id": "E3"}])
-    assert sorted(r["employee_id"] for r in append_to_master(ok, master, at).collect()) == ["E1", "E2", "E3"]
+    assert sorted(r["employee_id"] for r in append_to_master(ok, root, master, at).collect()) == ["E1", "E2", "E3"]
     with pytest.raises(ValueError, match="existing_key"):
-        append_to_master(ok, master, at)
-    assert spark.read.parquet(master).count() == 3
+        append_to_master(ok, root, master, at)
+    assert read_versioned(spark, root, master).count() == 3
+    assert spark.read.parquet(master).count() == 1
+
+
+def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "versions")
+    rows = lambda *ids: production_rows(spark, [{"employee_id": i} for i in ids])
+    append_to_master(rows("E1"), root)
+    with monkeypatch.context() as stopped:
+        stopped.setattr("rowsmith.sources.versions._commit", lambda *parts: 1 / 0)
+        for write in (append_to_master, upsert_into_master):
+            with pytest.raises(ZeroDivisionError):
+                write(rows("E2"), root)
+    assert [r.employee_id for r in read_versioned(spark, root).collect()] == ["E1"]
+
+
+def test_a_merge_shares_the_files_of_other_buckets(spark, tmp_path):
+    root, kind = str(tmp_path / "versions"), "id string, n int"
+    schema = spark.createDataFrame([], kind).schema
+    latest = lambda old, new: old.unionByName(new).groupBy("id").agg({"n": "max"}).toDF("id", "n")
+    for rows in ([(f"k{k}", 1) for k in range(100)], [("k7", 2), ("new", 1)], [("k7", 1)]):
+        merge_version(spark.createDataFrame(rows, kind), root, schema, "id", latest, buckets=16)
+    lists = [{tuple(r) for r in spark.read.parquet(f"{root}/v={v:08d}").collect()} for v in (1, 2, 3)]
+    assert len(lists[0] & lists[1]) >= 14 and len(lists[1] & lists[2]) == 15
+    sums = [read_version(spark, root, schema, version=v).groupBy().sum("n").first()[0] for v in (1, 2, 3)]
+    assert sums == [100, 102, 102]
 
 
 def test_upsert_replaces_known_and_inserts_new(spark, tmp_path):
