@@ -27,6 +27,7 @@ from rowsmith.operators import model as M
 from rowsmith.operators import quality as V
 from rowsmith.operators import reports as R
 from rowsmith.operators.ordering import with_row_order as _with_row_order
+from rowsmith.plans import loads as L
 from rowsmith.plans import refresh
 from rowsmith.plans.employees import CLEAN_EMPLOYEES_SQL
 from rowsmith.plans.employees import clean_employees as _clean_employees
@@ -311,6 +312,18 @@ def employee_history_changes(spark, data_dir):
     return H.employee_history_changes(staged(spark, data_dir))
 
 
+def salary_changes_by_department(spark, data_dir):
+    return H.salary_changes_by_department(staged(spark, data_dir))
+
+
+def department_stats_by_month(spark, data_dir):
+    """Department figures at each month's end; the staff tables that they come from are kept."""
+    out = job_dir(spark, "department_stats_by_month", _folder_key(data_dir))
+    H.staff_by_month(staged(spark, data_dir), *PERIOD).repartition("month").write.mode("overwrite").partitionBy("month").parquet(out)
+    staff = "employee_id string, department string, annual_salary int, age int, hire_date date, exit_date date, month date"
+    return H.department_stats_by_month(spark.read.schema(staff).parquet(out))
+
+
 def employee_versions(spark, data_dir):
     return H.employee_versions(staged(spark, data_dir))
 
@@ -379,6 +392,16 @@ def append_to_master(spark, data_dir):
     return T.append_to_master(joiners, posixpath.join(scratch_dir(spark), "staff_master"), table_path(data_dir, "staff_master"))
 
 
+def monthly_master_loads(spark, data_dir):
+    """Load all exports into a version of the production table of its own."""
+    root = posixpath.join(scratch_dir(spark), "staff_master")
+    return L.monthly_master_loads(staged(spark, data_dir), root, table_path(data_dir, "staff_master"))
+
+
+def load_balance_by_file(spark, data_dir):
+    return X.load_balance_by_file(export_lines(spark, data_dir))
+
+
 def recover_missing_ids(spark, data_dir):
     return I.recover_missing_ids(staged(spark, data_dir), master(spark, data_dir))
 

@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 
 from rowsmith import schemas
 from rowsmith.operators.ordering import rank_rows
+from rowsmith.operators.quality import require_readable
 from rowsmith.operators.sizing import broadcast_if_small
+from rowsmith.workdir import materialize
 
 FIELD_COUNT = len(schemas.RECORD_COLUMNS)
 # One field after its comma: anything but commas, and quoted parts that may hold them. The pattern
@@ -38,6 +40,9 @@ RECORDS_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *schemas.STAGING_SCHEMA.fields,
     *[T.StructField(name, T.StringType()) for name in ("raw_text", "reason", "outcome")]])
 
+# Columns whose text the cleaning job has to read.
+_READ_TO_CLEAN = ["employee_id", *schemas.NUMERIC_TEXT_COLUMNS, *schemas.DATE_COLUMNS]
+
 REASONS = ["header", "unclosed_quote", "field_count", "age"]
 
 
@@ -216,3 +221,25 @@ def misencoded_lines(lines: DataFrame) -> DataFrame:
 
     return once.select("source_file", "line_no", line(F.decode("raw_line", "ISO-8859-1")).alias("staged_text"),
                        line(text).alias("repaired_text"))
+
+
+def load_balance_by_file(lines: DataFrame) -> DataFrame:
+    """What became of each landed file's records, so that none is lost or doubled unnoticed.
+
+    records = quarantined + staged, and staged = duplicates + loaded. ``numbered`` are staged records without an id; each
+    gets a new one and so is loaded. Of those that share an id, the first one in file order is. Records are written once,
+    as both counts read them.
+    """
+    records = materialize(export_records(lines).select("source_file", "line_no", *_READ_TO_CLEAN, "outcome"))
+    require_readable(records.where("outcome = 'staged'"))
+    staged = F.col("outcome") == "staged"
+    counts = records.groupBy("source_file").agg(
+        F.count("*").alias("records"), F.count_if(~staged).alias("quarantined"), F.count_if(staged).alias("staged"),
+        F.count_if(staged & F.col("employee_id").isNull()).alias("numbered"))
+    first = records.where(staged & F.col("employee_id").isNotNull()).groupBy("employee_id").agg(F.min(F.struct("source_file", "line_no")).alias("_first"))
+    firsts = first.groupBy("_first.source_file").agg(F.count("*").alias("_firsts"))
+    number = lambda c: F.coalesce(c, F.lit(0))
+    loaded = number(F.col("numbered")) + number(F.col("_firsts"))
+    return (lines.select("source_file").distinct().join(counts, "source_file", "left").join(firsts, "source_file", "left")
+            .select("source_file", *[number(F.col(c)).alias(c) for c in ("records", "quarantined", "staged", "numbered")],
+                    (number(F.col("staged")) - loaded).alias("duplicates"), loaded.alias("loaded")))

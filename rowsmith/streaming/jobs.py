@@ -28,6 +28,7 @@ from rowsmith.operators.history import latest_snapshot_per_employee
 from rowsmith.operators.quality import require_readable
 from rowsmith.sources.export_lines import RECORDS_SCHEMA, export_records, staged_part
 from rowsmith.sources.versions import merge_version, read_version
+from rowsmith.workdir import materialize, release
 
 ORDER = ("received_at", "source_file", "line_no")
 
@@ -190,7 +191,9 @@ def master_update(stream: DataFrame, root: str, checkpoint: str, initial: str |
     def handle(batch: DataFrame, batch_id: int) -> None:
         require_readable(batch)
         latest = latest_snapshot_per_employee(batch, with_position=True).withColumnRenamed("exported_at", "snapshot_at")
-        merge_version(typed_records(latest).select(*LIVE_SCHEMA.fieldNames()), root, LIVE_SCHEMA, "employee_id", _newest, initial)
+        changes = materialize(typed_records(latest).select(*LIVE_SCHEMA.fieldNames()))
+        merge_version(changes, root, LIVE_SCHEMA, "employee_id", _newest, initial)
+        release(changes)
 
     _run(stream, handle, checkpoint)
     return read_version(spark, root, LIVE_SCHEMA, initial).drop("source_file", "line_no")
