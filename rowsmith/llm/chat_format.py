@@ -21,13 +21,16 @@ from tokenizers import Tokenizer
 MARKS = ("### ", ": ", "</turn>\n")  # strings of the reserved ids: turn, text, end
 LEARNED_ROLE = "assistant"
 
-_CONTROL = re.compile(r"(\\*)(###|</turn>)")
-_ESCAPED = re.compile(r"(\\+)(###|</turn>)")
+_CONTROL = re.compile(r"(\\*)(###|</turn>)|(\\+)\Z")
+_ESCAPED = re.compile(r"(\\+)(###|</turn>|\Z)")
 
 
 def escape(text: str) -> str:
-    """Put an odd number of backslashes before every control string; ``unescape`` gives the text back."""
-    return _CONTROL.sub(lambda m: m[1] * 2 + "\\" + m[2], text)
+    """Put an odd number of backslashes before every control string; ``unescape`` gives the text back.
+
+    Backslashes at the end of a text are doubled, so that the mark that follows it never looks escaped.
+    """
+    return _CONTROL.sub(lambda m: m[3] * 2 if m[3] else m[1] * 2 + "\\" + m[2], text)
 
 
 def unescape(text: str) -> str:

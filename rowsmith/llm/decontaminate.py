@@ -136,7 +136,7 @@ def _renumber_some(rank: np.ndarray, order: np.ndarray, rows: np.ndarray, key: n
 class _Phrases:
     """The phrases of a part of the test items, in symbols of their own vocabulary."""
 
-    def __init__(self, items: list[tuple[str, np.ndarray]], window: int) -> None:
+    def __init__(self, items: list[tuple[str | None, np.ndarray]], window: int) -> None:
         self.names = [name for name, _ in items]
         hashes = np.concatenate([words for _, words in items])
         self.vocabulary, symbols = np.unique(hashes, return_inverse=True)
@@ -186,7 +186,8 @@ def _scan_shard(raws: list[bytes], parts: list, window: int) -> dict[str, list]:
         np.add.at(change, first + phrases.lengths[phrase], -1)
         owner = np.searchsorted(ends, first, side="right")
         for pair in np.unique(owner * len(phrases.names) + phrases.item[phrase]):
-            items[pair // len(phrases.names)].add(phrases.names[pair % len(phrases.names)])
+            if (name := phrases.names[pair % len(phrases.names)]) is not None:
+                items[pair // len(phrases.names)].add(name)
     hit = np.cumsum(change[:-1]) > 0
     n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[np.concatenate([[0], ends])])
     spans: list[list[tuple[int, int]]] = [[] for _ in raws]
@@ -207,9 +208,9 @@ def _spans(raw: bytes, hit: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 def _parts(benchmark: DataFrame, window: int, part_words: int) -> list:
     """The test items, broadcast in parts of a bounded number of words."""
     spark, parts = benchmark.sparkSession, []
-    items: list[tuple[str, np.ndarray]] = []
+    items: list[tuple[str | None, np.ndarray]] = []
     size = 0
-    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null")
+    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     for row in rows.toLocalIterator():
         words = hash_words(next(text_chunks([row["text"]])))[0]
         if items and size + len(words) > part_words:
@@ -249,7 +250,8 @@ def find_contamination(
     every row of ``docs``: doc_id, n_words, n_hit (words inside any phrase found), items (ids of the items
     with such phrases, sorted as text), spans (merged stretches to remove, as character offsets) and
     contaminated: at least a twentieth of the words are hit. Null and empty texts have no words and are clean,
-    and so is every text if the benchmark is empty. Items without an id or without words are skipped.
+    and so is every text if the benchmark is empty. Phrases of items
+    without an id count too, but no item is listed for them.
     """
     found = phrase_finder(benchmark, window, part_words)(F.col("text"))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), found.alias("found")).select("doc_id", "found.*")

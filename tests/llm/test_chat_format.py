@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import pytest
 from hypothesis import given
@@ -17,6 +18,8 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json
 @given(st.lists(st.sampled_from(["\\", "#", "###", "</turn>", " ", "a", "é"])).map("".join))
 def test_escaping_is_reversible(text):
     assert unescape(escape(text)) == text
+    # The first mark after an even number of backslashes is the end of the turn.
+    assert re.search(r"(?<!\\)(\\\\)*</turn>", escape(text) + "</turn>").end() == len(escape(text) + "</turn>")
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a byte-level tokenizer in TOKENIZER_DIR")

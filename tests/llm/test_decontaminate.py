@@ -25,7 +25,7 @@ def _brute_force(text, items):
         for i in range(len(words) - n + 1):
             if tuple(words[i : i + n]) in windows:
                 hit.update(range(i, i + n))
-                found.add(str(name))
+                found |= {str(name)} - {"None"}
     return len(words), len(hit), sorted(found)
 
 
@@ -48,7 +48,7 @@ def test_matches_direct_scan(spark, documents, part_words):
     rng = random.Random(5)
     vocabulary = ["the", "a", "of", "Été", "übung", "x1", "data", "spark", "lake", "rain"]
     draw = lambda n: [rng.choice(vocabulary) + rng.choice(["", "", "ing"]) for _ in range(n)]
-    items = [(k, " ".join(draw(rng.choice([2, 12, 13, 14, 50])))) for k in range(1, 12)] + [(50, None), (51, "..."), (None, "the")]
+    items = [(k, " ".join(draw(rng.choice([2, 12, 13, 14, 50])))) for k in range(1, 12)] + [(50, None), (51, "..."), (None, "the"), (None, "rain data lake")]
     rows = [(0, None), (1, ""), (2, "..."), (3, "The the THE")]
     for k in range(4, 60):
         words = draw(rng.choice([5, 40, 400]))
@@ -62,7 +62,7 @@ def test_matches_direct_scan(spark, documents, part_words):
     assert len(got) == len(rows)
     texts = dict(rows)
     for r in got:
-        want = _brute_force(texts[r.doc_id], [x for x in items if x[0] is not None])
+        want = _brute_force(texts[r.doc_id], items)
         assert (r.n_words, r.n_hit, r["items"]) == want, r.doc_id
         assert sum(len(_words(texts[r.doc_id][a:b])) for a, b in r.spans) == r.n_hit
 
