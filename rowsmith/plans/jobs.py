@@ -27,8 +27,8 @@ from rowsmith.operators import model as M
 from rowsmith.operators import quality as V
 from rowsmith.operators import reports as R
 from rowsmith.operators.ordering import with_row_order as _with_row_order
+from rowsmith.plans import changed_reports, refresh
 from rowsmith.plans import loads as L
-from rowsmith.plans import refresh
 from rowsmith.plans.employees import CLEAN_EMPLOYEES_SQL
 from rowsmith.plans.employees import clean_employees as _clean_employees
 from rowsmith.sources import export_lines as X
@@ -398,6 +398,13 @@ def monthly_master_loads(spark, data_dir):
     return L.monthly_master_loads(staged(spark, data_dir), root, table_path(data_dir, "staff_master"))
 
 
+def refresh_changed_reports(spark, data_dir, as_of=AS_OF):
+    """Merge the clean employees into a version of the production table, then update the stored reports on it."""
+    root = scratch_dir(spark)
+    new = T.upsert_into_master(clean(spark, data_dir), posixpath.join(root, "staff_master"), initial=table_path(data_dir, "staff_master"))
+    return changed_reports.refresh_changed_reports(master(spark, data_dir), new, posixpath.join(root, "reports"), as_of)
+
+
 def load_balance_by_file(spark, data_dir):
     return X.load_balance_by_file(export_lines(spark, data_dir))
 
