@@ -3,7 +3,8 @@
 A node's density is its characters per tag, lowered the more of its characters and tags are links. The node
 whose children have the largest sum of densities holds the article. The least dense node on the way to it from
 the body gives the page's threshold: beside the article, subtrees at least as dense are text as well. Short blocks
-such as titles may be less dense; those without links are text if an <article> or <main> holds them too. Elements
+may be less dense; those that aren't mostly links are text if an <article> or <main> holds them too, and so are titles
+and paragraphs right beside the chosen node. Elements
 that never hold an article's text (menus, forms, scripts, comments, adverts, ...) are left out before, except forms and
 elements with a telling name that are wrapped around the article.
 """
@@ -11,6 +12,7 @@ elements with a telling name that are wrapped around the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,6 +33,9 @@ NOT_TEXT = frozenset(
     "cookies copyright disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pager pagination popup "
     "promo promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription toolbar widget complementary alert search".split())
+# Of these, words that may as well say what a single paragraph of an article is about.
+TOPICS = frozenset("alert banner login menu notice notices promotion recommended related search share sharing social toolbar widget".split())
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote".split())
 # Whole names of comment sections, which may be longer than the article.
 COMMENTS = frozenset("comment comments disqus disqus_thread replies respond".split())
 HEADERS = frozenset("header masthead".split())
@@ -50,10 +55,11 @@ class _Page(HTMLParser):
         self.tag, self.parent, self.out = ["html"], [-1], [False]
         self.doubtful: dict[int, set[str]] = {}  # elements to leave out unless they hold the article, and their whole names
         self.open = [0]
+        self.open_tags = Counter(["html"])
         self.texts: list[tuple[int, str | None]] = []  # node and text; None where a block begins or ends
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and tag in (self.tag[k] for k in self.open) and tag != "html":
+        if tag == "body" and self.open_tags["body"]:
             return
         if tag not in INLINE:
             self._close_before(tag)
@@ -65,13 +71,18 @@ class _Page(HTMLParser):
         self.out.append(self.out[self.open[-1]] or self._is_around(tag, attrs))
         if tag not in VOID:
             self.open.append(len(self.tag) - 1)
+            self.open_tags[tag] += 1
+
+    def _close_from(self, depth: int) -> None:
+        self.open_tags.subtract(self.tag[k] for k in self.open[depth:])
+        del self.open[depth:]
 
     def _close_before(self, tag: str) -> None:
         ends = CLOSES.get(tag, set()) | {"p"}
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tag[self.open[depth]]
             if name in ends:
-                del self.open[depth:]
+                self._close_from(depth)
                 return
             if name not in INLINE:
                 return
@@ -89,16 +100,16 @@ class _Page(HTMLParser):
                 return tag not in KEPT
         if tag in KEPT:
             return False
-        in_article = any(self.tag[k] in ("article", "main") for k in self.open)
+        in_article = self.open_tags["article"] + self.open_tags["main"] > 0
+        if in_article and tag in PROSE:
+            names -= TOPICS
         if tag in WRAPS or names & NOT_TEXT or not in_article and (tag == "header" or names & HEADERS):
             self.doubtful[len(self.tag) - 1] = whole & (NOT_TEXT | COMMENTS)
         return False
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tag[self.open[depth]] == tag:
-                del self.open[depth:]
-                break
+        if self.open_tags[tag] and tag != "html":
+            self._close_from(next(depth for depth in range(len(self.open) - 1, 0, -1) if self.tag[self.open[depth]] == tag))
         if tag not in INLINE:
             self.texts.append((self.open[-1], None))
 
@@ -153,7 +164,7 @@ def _leave_out(page: _Page) -> None:
 
 
 def _densities(page: _Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Composite density of every node, the sum of its children's densities, and whether it is or holds a link."""
+    """Composite density of every node, the sum of its children's densities, and whether it is mostly links."""
     n = len(page.tag)
     chars, link_chars, tags, link_tags = (np.zeros(n) for _ in range(4))
     for node, text in page.texts:
@@ -177,7 +188,7 @@ def _densities(page: _Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     density = np.where(chars > 0, chars / np.maximum(tags, 1) * np.log(np.maximum(links, 1)) / base, 0)
     sums = np.zeros(n)
     np.add.at(sums, np.array(page.parent[1:], dtype=np.int64), density[1:])
-    return density, np.where(sums > 0, sums, density), in_link | (link_tags > 0)
+    return density, np.where(sums > 0, sums, density), in_link | (2 * link_chars > chars)
 
 
 def _chosen(page: _Page) -> list[bool]:
@@ -197,7 +208,8 @@ def _chosen(page: _Page) -> list[bool]:
         if k in on_path:
             chosen.append(k == best)
             continue
-        beside = up in on_path and (density[k] >= threshold or up in in_article and (not linked[k] or page.tag[k] in INLINE))
+        near = up in in_article or up == page.parent[best] and page.tag[k] in PROSE
+        beside = up in on_path and (density[k] >= threshold or near and not linked[k] or up in in_article and page.tag[k] in INLINE)
         chosen.append(not page.out[k] and (chosen[up] or beside))
     for k in in_article:  # text that stands there by itself
         chosen[k] = not page.out[k]
@@ -226,7 +238,7 @@ def extract_text(html: str | None) -> str:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html, other columns).
 
-    A null, empty or textless page has an empty text. Markup may be broken: elements left open end with the
+    A null, empty or textless page has an empty text. White space is what HTML calls so; non-breaking spaces stay. Markup may be broken: elements left open end with the
     one around them, and stray end tags are ignored.
     """
 

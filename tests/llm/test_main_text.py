@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from html import unescape
 
 import pytest
@@ -44,6 +45,25 @@ def test_links_and_teasers_beside_the_story(tag):
     assert extract_text(html) == "\n".join(["T", "T", LONG.strip(), LONG.strip(), "End."])
 
 
+PARAGRAPHS = "\n".join([LONG.strip()] * 2)
+BODY = f"<div><p>{LONG}</p><p>{LONG}</p></div>"
+# Articles that aren't flat, with short blocks, links and paragraphs named for their topic.
+PARTS = {
+    "closing link": (f"<article>{BODY}<p>Read the <a href=/r>full report</a> here.</p></article>", f"{PARAGRAPHS}\nRead the full report here."),
+    "sections": (f"<article><section>{BODY}</section><section><h2>After</h2><p>More <a href=/m>soon</a>, we hope.</p></section></article>",
+                 f"{PARAGRAPHS}\nAfter\nMore soon, we hope."),
+    "no article": (f"<body><h1>Title</h1>{BODY}<p>The end.</p></body>", f"Title\n{PARAGRAPHS}\nThe end."),
+    "topics": (f"<article>{BODY}<p class=social>People met.</p><p id=search>They looked for it.</p></article>",
+               f"{PARAGRAPHS}\nPeople met.\nThey looked for it."),
+}
+
+
+@pytest.mark.parametrize("name", PARTS)
+def test_nothing_of_an_article_is_lost(name):
+    html, text = PARTS[name]
+    assert extract_text(html) == text
+
+
 def test_text_directly_in_the_article():
     html = f"<article>By a <a href=/x>friend</a> of ours.<div>{STORY}</div></article>"
     assert extract_text(html) == "\n".join(["By a friend of ours.", "T", LONG.strip(), LONG.strip()])
@@ -70,5 +90,8 @@ def test_given_pages(spark, data_root):
 
 
 def test_deep_and_long_pages():
+    begin = time.monotonic()
+    assert extract_text("<div class=x>" * 100_000 + LONG + "</b>" * 100_000) == LONG.strip()
+    assert time.monotonic() - begin < 30
     assert extract_text("<div>" * 5_000 + LONG) == LONG.strip()
     assert len(extract_text("<p>" + "word " * 400_000)) == 5 * 400_000 - 1
