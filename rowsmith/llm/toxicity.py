@@ -25,6 +25,7 @@ TERM_BITS = 22
 BEGINNINGS = (4, 5)  # bytes
 MIN_DOCS = 4  # with a term, for it to have weights
 FACTORS = 4
+LEAST_SHARE = 1e-3  # of toxic documents, taken where fewer or none are labelled
 
 
 def held_out(doc_id: Column) -> Column:
@@ -83,7 +84,7 @@ class FactorizationMachine:
         weight = np.where(labels > 0, toxic_weight, 1.0)
         ends = np.cumsum(counts)
         columns = self.column[terms]
-        share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
+        share = np.clip(labels.mean(), LEAST_SHARE, 1 - LEAST_SHARE)
         self.bias = float(np.log(share / (1 - share)))
         seen = np.full_like(self.weights, 1e-2)
         rng = np.random.default_rng(0)
@@ -136,6 +137,8 @@ def _fit(docs: DataFrame, labels: DataFrame, max_docs: int) -> FactorizationMach
     machine = FactorizationMachine(np.flatnonzero(held >= MIN_DOCS))
     if sets:
         machine.fit(found, np.array([len(s) for s in sets]), sample["toxic"].to_numpy(dtype=np.float64))
+    else:
+        machine.bias = float(np.log(LEAST_SHARE / (1 - LEAST_SHARE)))
     return machine
 
 
@@ -144,7 +147,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN
 
     ``labels`` has doc_id and toxic (0 or 1); those of held-out ids, and missing ones, are not used. Only the
     text decides a score. Null and empty texts get the share of toxic documents in the sample, and so does
-    every text if nothing is labelled (0.5 then).
+    every text if nothing is labelled (0.001 then).
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     machine = docs.sparkSession.sparkContext.broadcast(_fit(docs, labels, max_docs))
