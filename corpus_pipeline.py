@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all rows that the one before kept. ``data_dir`` is
 the folder with the tables documents, labels and benchmark.
+
+Rows without text are dropped as bad text. Rows without a doc_id are treated as documents of their own, and further columns
+pass through all stages but the last. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from rowsmith.llm.ngram_join import near_duplicates
 from rowsmith.llm.quality import drop_low_quality
 from rowsmith.llm.queries import tokenizer_file
 from rowsmith.llm.sentencepieces import encode_documents
-from rowsmith.workdir import materialize
+from rowsmith.workdir import materialize, release
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,5 +64,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``; each result is written and read again by the next."""
     docs = spark.read.parquet(posixpath.join(data_dir, "documents.parquet"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        before, docs = docs, materialize(stage(spark, docs, data_dir))
+        release(before)
     return docs
