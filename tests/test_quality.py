@@ -92,5 +92,5 @@ def test_headcount_by_month_edge_cases_match_direct_count(spark):
 def test_retype_columns(spark):
     from rowsmith.operators.cleaning import retype_columns
     df = spark.createDataFrame([("12", 5), ("x", None)], "a string, b int")
-    got = retype_columns(df, {"a": "int", "b": "string"}).collect()
+    got = retype_columns(df, {"a": "int", "b": "string"}, on_error="null").collect()
     assert [(r["a"], r["b"]) for r in got] == [(12, "5"), (None, None)]
