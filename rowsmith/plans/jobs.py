@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rowsmith import schemas
 from rowsmith.operators import cleaning as C
 from rowsmith.operators import clusters as K
+from rowsmith.operators import exit_risk as E
 from rowsmith.operators import features as D
 from rowsmith.operators import history as H
 from rowsmith.operators import identity as I
@@ -41,6 +42,8 @@ from rowsmith.workdir import job_dir, scratch_dir
 AS_OF = dt.date(2026, 12, 31)
 # First and last month of the export period.
 PERIOD = (dt.date(2025, 1, 1), dt.date(2026, 12, 1))
+# Exits learned from are those that exports tell of from this day on.
+EXITS_SINCE = dt.date(2026, 1, 1)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -422,6 +425,11 @@ def salary_imputation_model(spark, data_dir):
     return M.salary_imputation_model(C.extract_digits(rows).where(C.all_readable()))
 
 
+def exit_risk_model(spark, data_dir, since=EXITS_SINCE):
+    """Chances for past staff, beside what they did; those of today's staff are written to the job's folder."""
+    return E.exit_risk_model(staged(spark, data_dir), since, job_dir(spark, "exit_risk_model", _folder_key(data_dir)))
+
+
 # --- streams -----------------------------------------------------------------------------------------------
 
 EXPORT_LINES_SCHEMA = "source_file string, line_no bigint, raw_line binary, received_at timestamp"
@@ -449,6 +457,10 @@ def streaming_quality_counts(spark, data_dir):
     return S.quality_counts(_staged_stream(spark, data_dir), *_stream_dirs(spark, "streaming_quality_counts", data_dir))
 
 
+def streaming_medians(spark, data_dir):
+    return S.running_medians(_staged_stream(spark, data_dir), *_stream_dirs(spark, "streaming_medians", data_dir))
+
+
 def streaming_master_update(spark, data_dir):
     return S.master_update(_staged_stream(spark, data_dir), *_stream_dirs(spark, "streaming_master_update", data_dir),
                            initial=table_path(data_dir, "staff_master"))

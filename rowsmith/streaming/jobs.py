@@ -9,6 +9,7 @@ read only from earlier batches, so restarts never lose or double rows.
 * ``monthly_new_hires``: ids counted once, in the month of their first row's hire date.
 * ``quality_counts``: per arrival day, row, missing-id, age-outlier and missing-salary counts
   (a stateful streaming aggregation; only updated days are written per batch).
+* ``running_medians``: the medians that cleaning fills in, as of each arrival time.
 * ``master_update``: the production table, kept current whatever order snapshots arrive in.
 * ``incremental_export_load``: stage landed files as their lines arrive, quarantine bad records.
 """
@@ -17,15 +18,18 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith import schemas
-from rowsmith.functions.dates import parse_date_text, utc_date
+from rowsmith.functions.dates import is_readable_date, parse_date_text, utc_date
+from rowsmith.functions.errors import fail_if
+from rowsmith.functions.numbers import digits_to_int, round_half_even
 from rowsmith.operators.cleaning import typed_records
 from rowsmith.operators.history import latest_snapshot_per_employee
 from rowsmith.operators.quality import require_readable
+from rowsmith.operators.running import running_middles
 from rowsmith.sources.export_lines import RECORDS_SCHEMA, export_records, staged_part
 from rowsmith.sources.versions import merge_version, read_version
 from rowsmith.workdir import materialize, release
@@ -164,6 +168,64 @@ def read_quality_counts(spark: SparkSession, out_root: str) -> DataFrame:
             .select("day", "rows", "null_ids", "age_outliers", "null_salaries"))
 
 
+# --- medians ----------------------------------------------------------------------------------
+
+_TOTALS_SCHEMA = "name string, value int, w long"
+_MEDIANS_SCHEMA = "received_at timestamp, rows_so_far long, age_median int, salary_median int, bonus_median int, hire_date_median date"
+
+
+def _median_values() -> dict[str, Column]:
+    """The values to count, as ints. Every row has one for ``rows``, which also fails on an exit date that can't be read."""
+    exit_date = F.col("exit_date")
+    return {"rows": fail_if(~is_readable_date(exit_date), F.concat(F.lit("unreadable exit_date: "), exit_date), F.lit(0)),
+            "age": F.col("age"), "salary": digits_to_int(F.col("annual_salary"), name="annual_salary"),
+            "bonus": digits_to_int(F.col("bonus_percent"), name="bonus_percent"),
+            "hire_date": F.unix_date(parse_date_text(F.col("hire_date"), name="hire_date"))}
+
+
+def running_medians(stream: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Run the stream to its end; returns the medians over all rows up to each arrival time, and the number of rows.
+
+    Each batch counts its values once and adds the totals of the batches before, which have one row for each different
+    value, however many rows there were. Rows come in the order of their arrival times; one stamped earlier than a batch
+    before counts from the latest time of that batch on.
+    """
+    spark = stream.sparkSession
+    totals_root, medians_root = posixpath.join(out_root, "totals"), posixpath.join(out_root, "medians")
+    values = _median_values()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before, latest = spark.createDataFrame([], _TOTALS_SCHEMA), None
+        if batch_id:
+            before = spark.read.schema(_TOTALS_SCHEMA).parquet(_batch_path(totals_root, batch_id - 1))
+            past = spark.read.schema(_MEDIANS_SCHEMA).parquet(_batch_path(medians_root, batch_id - 1))
+            latest = past.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        time = F.greatest("received_at", F.timestamp_micros(F.lit(latest).cast("long")))
+        found = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items()]))
+        counts = materialize(batch.select(time.alias("time"), found.alias("x")).select("time", "x.*").where("value is not null")
+                             .groupBy("name", "time", "value").agg(F.count("*").alias("w")))
+        every = counts.unionByName(before, allowMissingColumns=True)
+        middles = running_middles(every, list(values))
+        of = lambda name, value: F.max(F.when(F.col("name") == name, value))
+        median = lambda name: of(name, round_half_even((F.col("low").cast("double") + F.col("high")) / 2)).alias(f"{name}_median")
+        (middles.groupBy(F.col("time").alias("received_at"))
+         .agg(of("rows", F.col("n")).alias("rows_so_far"), *map(median, ("age", "salary", "bonus")),
+              F.date_from_unix_date(of("hire_date", F.col("high"))).alias("hire_date_median"))
+         .write.mode("overwrite").parquet(_batch_path(medians_root, batch_id)))
+        every.groupBy("name", "value").agg(F.sum("w").alias("w")).write.mode("overwrite").parquet(_batch_path(totals_root, batch_id))
+        release(counts)
+
+    _run(stream, handle, checkpoint)
+    return read_running_medians(spark, out_root)
+
+
+def read_running_medians(spark: SparkSession, out_root: str) -> DataFrame:
+    """One row for each arrival time, from the last batch that brought rows of it."""
+    found = spark.read.schema(_MEDIANS_SCHEMA + ", batch_id long").parquet(posixpath.join(out_root, "medians"))
+    rest = [c for c in found.columns if c not in ("received_at", "batch_id")]
+    return found.groupBy("received_at").agg(F.max(F.struct("batch_id", *rest)).alias("_r")).select("received_at", *[f"_r.{c}" for c in rest])
+
+
 # --- production table ------------------------------------------------------------------------
 
 # The table remembers where each row came from, so it is also the state that tells newer snapshots from older ones.
