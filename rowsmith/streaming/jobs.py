@@ -265,12 +265,25 @@ def master_update(stream: DataFrame, root: str, checkpoint: str, initial: str |
 
 _LINES_SCHEMA = "source_file string, line_no long, raw_line binary, received_at timestamp"
 _FILES_SCHEMA = "source_file string"
+# Folders of each batch's lines, by a hash of the file name; a batch reads those of its own files alone.
+LINE_BUCKETS = 32
+
+
+def _line_bucket() -> Column:
+    return F.pmod(F.xxhash64("source_file"), F.lit(LINE_BUCKETS)).cast("int").alias("bucket")
+
+
+def _landed_lines(spark: SparkSession, lines_root: str, batch_id: int, files: DataFrame) -> DataFrame:
+    """All lines of ``files`` that batches up to ``batch_id`` brought."""
+    touched = [row[0] for row in files.select(_line_bucket()).distinct().collect()]
+    landed = _earlier(spark, lines_root, batch_id + 1, _LINES_SCHEMA + ", bucket int").where(F.col("bucket").isin(touched))
+    return landed.drop("bucket").join(files, "source_file", "left_semi")
 
 
 def incremental_export_load(lines: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Stage landed export lines as they arrive; returns the staged rows after the stream.
 
-    All landed lines are kept. When a batch brings lines of a file, the file is parsed again from everything
+    All landed lines are kept, in buckets by file. When a batch brings lines of a file, the file is parsed again from everything
     landed so far and its newer records replace the older ones, so a file may arrive in any number of batches
     and a record may span them. Lines that land twice count once. Each batch writes folders of its own:
     ``lines``, ``files`` (those it parsed) and ``records`` (staged and quarantined).
@@ -279,11 +292,11 @@ def incremental_export_load(lines: DataFrame, out_root: str, checkpoint: str) ->
     lines_root, files_root, records_root = (posixpath.join(out_root, name) for name in ("lines", "files", "records"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("source_file", "line_no", "raw_line", "received_at").write.mode("overwrite").parquet(_batch_path(lines_root, batch_id))
+        (batch.select("source_file", "line_no", "raw_line", "received_at", _line_bucket())
+         .write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(lines_root, batch_id)))
         brought = spark.read.schema(_LINES_SCHEMA).parquet(_batch_path(lines_root, batch_id))
         brought.select("source_file").distinct().repartition(1).write.mode("overwrite").parquet(_batch_path(files_root, batch_id))
-        files = spark.read.schema(_FILES_SCHEMA).parquet(_batch_path(files_root, batch_id))
-        landed = _earlier(spark, lines_root, batch_id + 1, _LINES_SCHEMA).join(files, "source_file", "left_semi")
+        landed = _landed_lines(spark, lines_root, batch_id, spark.read.schema(_FILES_SCHEMA).parquet(_batch_path(files_root, batch_id)))
         export_records(landed).write.mode("overwrite").partitionBy("outcome").parquet(_batch_path(records_root, batch_id))
 
     _run(lines, handle, checkpoint)

@@ -153,3 +153,15 @@ def test_production_table_ignores_late_older_snapshots(spark, tmp_path):
     assert results[0] == results[1] == {
         "E1": (23, "Ann Lee", 50000, day(3)), "E2": (21, "Ann Lee", 50000, day(1)),
         "E3": (24, "Ann Lee", 50000, day(4)), "E7": (60, None, None, None)}
+
+
+def test_a_batch_reads_the_lines_of_its_own_files_alone(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/export_lines.parquet")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    lines.write.parquet(landing)
+    S.incremental_export_load(spark.readStream.schema(lines.schema).parquet(landing), out, str(tmp_path / "progress"))
+    one = spark.createDataFrame([(lines.first()["source_file"],)], "source_file string")
+    found = S._landed_lines(spark, f"{out}/lines", 0, one)
+    assert found.count() == lines.join(one, "source_file", "left_semi").count() > 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
