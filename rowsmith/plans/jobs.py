@@ -801,3 +801,14 @@ SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, CAST(count(*) AS BIGIN
        CAST(count_if(annual_salary IS NULL) AS BIGINT) AS null_salaries
 FROM staff_export GROUP BY 1
 """
+
+_MIDDLE = "CAST(round_even(median(s.{c}), 0) AS INTEGER)"
+
+STREAMING_MEDIANS_SQL = f"""
+WITH s AS (SELECT received_at AS t, age, {_DIGITS.format(c="annual_salary")} AS salary,
+                  {_DIGITS.format(c="bonus_percent")} AS bonus, {_PARSE.format(c="hire_date")} AS hired FROM staff_export)
+SELECT a.t, count(*) AS rows_so_far, {_MIDDLE.format(c="age")} AS age_median, {_MIDDLE.format(c="salary")} AS salary_median,
+       {_MIDDLE.format(c="bonus")} AS bonus_median,
+       CAST(list_sort(list(s.hired) FILTER (s.hired IS NOT NULL))[count(s.hired) // 2 + 1] AS DATE) AS hire_date_median
+FROM (SELECT DISTINCT t FROM s) a JOIN s ON s.t <= a.t GROUP BY a.t
+"""
