@@ -327,6 +327,10 @@ def department_stats_by_month(spark, data_dir):
     return H.department_stats_by_month(spark.read.schema(staff).parquet(out))
 
 
+def staff_as_of(spark, data_dir, as_of=AS_OF):
+    return H.staff_as_of(staged(spark, data_dir), as_of)
+
+
 def employee_versions(spark, data_dir):
     return H.employee_versions(staged(spark, data_dir))
 
