@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import title_case, trim_spaces
 
 
-def _short_forms(name: Column) -> Column:
-    """The name whole (place 0) and without the character at each place from 1, with that character."""
-    without = lambda at: F.when(at == 0, name).otherwise(F.concat(F.substring(name, F.lit(1), at - 1), F.substring(name, at + 1, F.length(name))))
-    return F.transform(F.sequence(F.lit(0), F.length(name)), lambda at: F.struct(
-        without(at).alias("form"), at.alias("at"), F.substring(name, at, F.lit(1)).alias("left_out")))
+def _without(name: Column, at: Column) -> Column:
+    """The name without the character at a place from 1; place 0 leaves it whole."""
+    return F.when(at == 0, name).otherwise(F.concat(F.substring(name, F.lit(1), at - 1), F.substring(name, at + 1, F.length(name))))
+
+
+def _places(table: DataFrame, name: str, at: str) -> DataFrame:
+    """(name, at) for the whole name and each character that can be left out."""
+    return table.select(name).where(f"{name} != ''").distinct().select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias(at))
 
 
 def match_typed_names(typed: DataFrame, staff: DataFrame) -> DataFrame:
@@ -29,12 +32,13 @@ def match_typed_names(typed: DataFrame, staff: DataFrame) -> DataFrame:
     is a character missing, added or replaced, or two neighbouring ones swapped. Missing and empty names match nothing.
     """
     listed = staff.select("employee_id", title_case(trim_spaces(F.col("full_name"))).alias("full_name")).where("full_name != ''").distinct()
-    forms = lambda table, name: (table.select(name).where(f"{name} != ''").distinct()
-                                 .select(name, F.explode(_short_forms(F.col(name))).alias("_f"))
-                                 .select(name, F.col("_f.form").alias("form"), F.col("_f").alias(f"_{name}")))
-    a, b = F.col("_typed_name"), F.col("_full_name")
-    swapped = (F.abs(a["at"] - b["at"]) == 1) & (a["left_out"] == b["left_out"])
-    near = forms(typed, "typed_name").join(forms(listed, "full_name"), "form").where((a["at"] == 0) | (b["at"] == 0) | (a["at"] == b["at"]) | swapped)
+    a, b, typed_name, full_name = F.col("_a"), F.col("_b"), F.col("typed_name"), F.col("full_name")
+    swapped = (F.abs(a - b) == 1) & (F.substring(typed_name, a, F.lit(1)) == F.substring(full_name, b, F.lit(1)))
+    short, other = _without(typed_name, a), _without(full_name, b)
+    # Hashes sort faster than forms. A broadcast would be chosen by the size of the names, and the forms are many times that.
+    near = _places(typed, "typed_name", "_a").join(
+        _places(listed, "full_name", "_b").hint("merge"),
+        (F.xxhash64(short) == F.xxhash64(other)) & (short == other) & ((a == 0) | (b == 0) | (a == b) | swapped))
     pairs = near.select("typed_name", "full_name").distinct()
     return pairs.join(listed, "full_name").select(
         "typed_name", "employee_id", "full_name", F.when(F.col("typed_name") == F.col("full_name"), 0).otherwise(1).alias("errors"))
