@@ -35,7 +35,7 @@ PROPOSALS = {
     "digits": r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,14}(?![0-9])",
     "local": r"(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
-MAX_EXAMPLES = 10_000
+EVEN_FROM = 5_000  # examples of a class; beyond that, both classes weigh the same
 MIN_EXAMPLES = 40  # of either class; with fewer there is nothing to learn from
 FALSE_ALARMS = 0.01
 
@@ -102,12 +102,11 @@ def _around(spans: DataFrame) -> DataFrame:
 
 
 def _examples(groups: DataFrame) -> DataFrame:
-    """A bounded sample of digit groups of known kind, as many of either class."""
+    """All digit groups of known kind. Those that look the same to the trees make one row, with their number ``n``."""
     label = F.when(F.col("meets") == "phone", 1.0).when(F.col("meets").isNotNull() | F.col("value").rlike(_DATE), 0.0)
-    known = groups.withColumn("label", label).where("label is not null")
-    pick = F.xxhash64("row", "start", "kind")
-    half = lambda value: known.where(F.col("label") == value).orderBy(pick, "row", "start", "kind").limit(MAX_EXAMPLES // 2)
-    return materialize(half(1.0).unionByName(half(0.0)).select("label", *_FEATURES, (F.pmod(pick, F.lit(4)) == 0).alias("unseen")))
+    unseen = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(4)) == 0
+    known = groups.withColumn("label", label).where("label is not null").withColumn("unseen", unseen)
+    return materialize(known.groupBy("label", "unseen", *_FEATURES).agg(F.count("*").alias("n")))
 
 
 def _score(model: GBTClassificationModel, groups: DataFrame) -> DataFrame:
@@ -126,13 +125,15 @@ class PhoneModel(NamedTuple):
 def _fit(groups: DataFrame) -> PhoneModel | None:
     """Trees that tell telephone numbers from other digit groups, and the score from which they are believed."""
     examples = _examples(groups)
-    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+    counts = dict(map(tuple, examples.groupBy("label").agg(F.sum("n")).collect()))
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < MIN_EXAMPLES:
         release(examples)
         return None
-    ready = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples.where("not unseen")).coalesce(1)
-    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(ready)
-    limit = _score(model, examples.where("unseen and label = 0")).agg(F.percentile("score", 1 - FALSE_ALARMS)).first()[0]
+    share = {label: min(1.0, EVEN_FROM / n) for label, n in counts.items()}
+    seen = examples.where("not unseen").withColumn("weight", F.col("n") * F.when(F.col("label") == 1, share[1.0]).otherwise(share[0.0]))
+    ready = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(seen)
+    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(ready)
+    limit = _score(model, examples.where("unseen and label = 0")).agg(F.percentile("score", 1 - FALSE_ALARMS, F.col("n"))).first()[0]
     release(examples)
     return PhoneModel(model, max(0.5, limit or 0.0))
 

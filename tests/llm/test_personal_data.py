@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from rowsmith.llm.personal_data import PROPOSALS, _matches, find_personal_data, fit_phone_model
+from rowsmith.llm.personal_data import _FEATURES, PROPOSALS, _examples, _matches, find_personal_data, fit_phone_model
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -66,5 +66,11 @@ def test_a_document_has_the_same_spans_alone_and_among_others(documents):
     assert fit_phone_model(documents(few)) is None and not any(spans(few, None).values())
 
 
+def test_every_clear_case_is_learned_from(spark):
+    features = [f"double(id % 3) AS {name}" for name in _FEATURES]
+    groups = spark.range(30_000).selectExpr("id AS row", "0 AS start", "'digits' AS kind", "'1' AS value", "if(id % 2 = 0, 'phone', 'card') AS meets", *features)
+    assert {r.label: r.n for r in _examples(groups).groupBy("label").sum("n").toDF("label", "n").collect()} == {0.0: 15_000, 1.0: 15_000}
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents([])).count() == 0
