@@ -75,7 +75,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_id"),
         F.col("value").cast("binary").alias("raw_line")))
     before = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy("source_file", "_split").agg(F.min("_id").alias("_first"), F.count("*").alias("_count")).select(
-        "source_file", "_split", (F.coalesce(F.sum("_count").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # Written too, one row for each split: whoever reads the lines several times would count all of them each time.
+    splits = materialize(lines.groupBy("source_file", "_split").agg(F.min("_id").alias("_first"), F.count("*").alias("_count")).select(
+        "source_file", "_split", (F.coalesce(F.sum("_count").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
     return lines.join(broadcast_if_small(splits, SPLIT_BROADCAST_ROWS), ["source_file", "_split"]).select(
         "source_file", (F.col("_id") + F.col("_shift")).alias("line_no"), "raw_line")

@@ -46,6 +46,11 @@ def test_line_numbers_and_open_quotes_across_splits(spark, folder, split_bytes):
     assert records.where(F.col("job_title") == "Night\nClerk").count() == 79
 
 
+def test_using_the_lines_does_not_count_them_again(spark, folder):
+    plan = read_lines(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Window" not in plan
+
+
 def test_reports_from_files_equal_those_from_lines(spark, folder, tmp_path):
     out = str(tmp_path / "out")
     first = bag(csv_to_reports(spark, str(folder), out, "2026-12-31").collect())
