match_mistyped_names: leave out empty names without making each name again

Symptom: Nearly half of the task time of match_mistyped_names went into reading the staged names, before any were compared.
Evidence: That stage took 35 s of tasks for 1.6 million rows. Spark had moved the filter for empty names down to the scan, where it worked out the standard form of each name again for every use.
Fix: Empty names are now left out where the short forms of names are listed, which gives them none.
Effect: at 1 GB of input CPU 1493 -> 908 s, shuffle 3.88 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 65 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6510 -> 3164 s, shuffle 16.75 -> 16.75 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 113 -> 47 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1455 -> 871 s, shuffle 3.88 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 62 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -21,8 +21,10 @@ def _without(name: Column, at: Column) -> Column:
 
 
 def _places(table: DataFrame, name: str, at: str) -> DataFrame:
-    """(name, at) for the whole name and each character that can be left out."""
-    return table.select(name).where(f"{name} != ''").distinct().select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias(at))
+    """(name, at) for the whole name and each character that can be left out; an empty name has no places."""
+    # As a filter, this would be moved to the rows that names come from, and work out each of their names several times.
+    places = F.when(F.col(name) != "", F.sequence(F.lit(0), F.length(name)))
+    return table.select(name).distinct().select(name, F.explode(places).alias(at))
 
 
 def match_typed_names(typed: DataFrame, staff: DataFrame) -> DataFrame:
